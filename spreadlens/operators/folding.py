@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlens.functions.scores import engagement, ratio
-from spreadlens.functions.timeparts import parse_status_time
 from spreadlens.operators.observations import flattened_posts
 from spreadlens.settings import INTERACTION_WEIGHTS
 
@@ -86,21 +85,36 @@ def _best(counter: Column, seq_col: Column, rs: Column) -> Column:
     )
 
 
-def post_observations(obs: DataFrame) -> DataFrame:
-    """Post rows per non-retweet observation with seq and the observation's RS."""
-    flat = flattened_posts(obs)
+def compact_observations(obs: DataFrame) -> DataFrame:
+    """Every observation reduced to the fields the fold reads, in one projection.
+
+    Post fields (text and entities already taken from the extended part when
+    truncated) are filled for quote and normal observations; retweet rows keep
+    only what the retweet state needs. One projection over one parse feeds
+    both states, so the input is parsed once.
+    """
+    flat = flattened_posts(obs, keep_retweets=True)
+    is_rt = F.col("role") == "RT"
+
+    def post_only(c: str) -> Column:
+        return F.when(~is_rt, F.col(c)).alias(c)
+
     return flat.select(
-        "post_id",
+        "role",
+        "target_id",
         seq(F.col("arrival_ms"), F.col("envelope_id"), F.col("position")).alias("seq"),
+        F.col("post_id").alias("status_id"),
         F.col("user.id").alias("user_id"),
         F.col("user.followers_count").alias("followers"),
-        *[c for c in FIRST_FIELDS if c not in ("user_id", "followers")],
-        "retweet_count",
-        "quote_count",
-        "favorite_count",
-        ratio(
-            engagement(F.col("retweet_count"), F.col("reply_count"), F.col("quote_count")),
-            F.col("user.followers_count"),
+        "created_at",
+        *[post_only(c) for c in FIRST_FIELDS if c not in ("user_id", "followers", "created_at")],
+        *[post_only(c) for c in ("retweet_count", "quote_count", "favorite_count")],
+        F.when(
+            ~is_rt,
+            ratio(
+                engagement(F.col("retweet_count"), F.col("reply_count"), F.col("quote_count")),
+                F.col("user.followers_count"),
+            ),
         ).alias("rs_obs"),
     )
 
@@ -113,11 +127,12 @@ def _post_state_aggs(first: Column, first_seq: Column, bests: dict[str, Column])
     ]
 
 
-def post_state(post_obs: DataFrame) -> DataFrame:
+def post_state(compact: DataFrame) -> DataFrame:
     """Mergeable per-post state: first observation and per-counter best observation."""
+    rows = compact.where(F.col("role") != "RT").withColumnRenamed("status_id", "post_id")
     first = F.struct(*[F.col(c) for c in FIRST_FIELDS])
     bests = {c: _best(F.col(c), F.col("seq"), F.col("rs_obs")) for c in _COUNTERS}
-    return post_obs.groupBy("post_id").agg(*_post_state_aggs(first, F.col("seq"), bests))
+    return rows.groupBy("post_id").agg(*_post_state_aggs(first, F.col("seq"), bests))
 
 
 def merge_post_state(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -127,18 +142,17 @@ def merge_post_state(a: DataFrame, b: DataFrame) -> DataFrame:
     return both.groupBy("post_id").agg(*_post_state_aggs(F.col("first"), F.col("first_seq"), bests))
 
 
-def retweet_state(obs: DataFrame) -> DataFrame:
+def retweet_state(compact: DataFrame) -> DataFrame:
     """Mergeable first retweet per (target, retweeting user)."""
-    rts = obs.where((F.col("role") == "RT") & F.col("s.user.id").isNotNull() & F.col("target_id").isNotNull())
-    s = seq(F.col("arrival_ms"), F.col("envelope_id"), F.col("position"))
+    rts = compact.where((F.col("role") == "RT") & F.col("user_id").isNotNull() & F.col("target_id").isNotNull())
     first = F.struct(
-        F.col("s.id").alias("retweet_id"),
-        F.col("s.user.followers_count").alias("followers"),
-        parse_status_time(F.col("s.created_at")).alias("created_at"),
-        F.col("arrival_ms").alias("arrival_ms"),
+        F.col("status_id").alias("retweet_id"),
+        F.col("followers").alias("followers"),
+        F.col("created_at").alias("created_at"),
+        F.col("seq.arrival_ms").alias("arrival_ms"),
     )
     return (
-        rts.select(F.col("target_id"), F.col("s.user.id").alias("user_id"), s.alias("seq"), first.alias("first"))
+        rts.select("target_id", "user_id", "seq", first.alias("first"))
         .groupBy("target_id", "user_id")
         .agg(F.min_by("first", "seq").alias("first"), F.min("seq").alias("first_seq"))
     )

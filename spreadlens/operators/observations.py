@@ -44,15 +44,6 @@ def _obs(status: Column) -> Column:
     return F.struct(*[status[f].alias(f) for f in _OBS_FIELDS])
 
 
-def _element(status: Column, role: Column, target: Column, emitted: Column) -> Column:
-    return F.struct(
-        _obs(status).alias("s"),
-        role.alias("role"),
-        target.alias("target_id"),
-        emitted.alias("emitted"),
-    )
-
-
 def _chain(env: Column, quote_levels: int) -> Column:
     """Array of emitted chain elements, outermost first."""
     rt = env["retweeted_status"].isNotNull()
@@ -154,7 +145,7 @@ def _display_end(r: Column) -> Column:
     return F.when(F.size(r) >= 2, F.element_at(r, 2))
 
 
-def flattened_posts(obs: DataFrame) -> DataFrame:
+def flattened_posts(obs: DataFrame, keep_retweets: bool = False) -> DataFrame:
     """Non-retweet observations as first-pass post rows, with all stored fields.
 
     Text and entities come from the extended part when the status was
@@ -170,12 +161,15 @@ def flattened_posts(obs: DataFrame) -> DataFrame:
     end = _display_end(s["display_text_range"])
     ext_end = _display_end(ext["display_text_range"])
     characters = F.coalesce(F.when(truncated, end + ext_end).otherwise(end), F.lit(-1)).cast("int")
-    return obs.where(F.col("role") != "RT").select(
+    rows = obs if keep_retweets else obs.where(F.col("role") != "RT")
+    return rows.select(
         "file_name",
         "line_no",
         "envelope_id",
         "arrival_ms",
         "position",
+        "role",
+        "target_id",
         F.col("s.id").alias("post_id"),
         parse_status_time(s["created_at"]).alias("created_at"),
         text.alias("text"),

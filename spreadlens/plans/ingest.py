@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spreadlens.operators import cascade, folding
 from spreadlens.operators.observations import observations
-from spreadlens.session import write_table
+from spreadlens.session import cut_lineage, write_table
 from spreadlens.settings import QUOTE_LEVELS
 from spreadlens.sources.capture import capture_clean, raw_load
 
@@ -31,15 +31,21 @@ class BatchState:
 
 
 def batch_state(lines: DataFrame, quote_levels: int = QUOTE_LEVELS) -> BatchState:
+    """Parse and unnest ``lines`` once, then aggregate both states from that pass.
+
+    The compact observations and both states are checkpointed: the fold reads
+    each state several times, and none of those reads re-parses the input.
+    """
     kept = capture_clean(lines)
     envelopes, rejects = raw_load(kept, quote_levels)
     obs = observations(envelopes, quote_levels)
+    compact = cut_lineage(folding.compact_observations(obs))
     return BatchState(
         envelopes=envelopes,
         rejects=rejects,
-        observations=obs,
-        posts=folding.post_state(folding.post_observations(obs)),
-        retweets=folding.retweet_state(obs),
+        observations=compact,
+        posts=cut_lineage(folding.post_state(compact)),
+        retweets=cut_lineage(folding.retweet_state(compact)),
     )
 
 
