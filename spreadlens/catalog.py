@@ -95,7 +95,7 @@ def ratio_success(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch ingest: posts, interactions, edges, vertices and rejects, written as tables."""
     out = ingest_plan.capture_ingest(_t(spark, data_dir, "capture_lines"), run_folder(spark, "capture_ingest"))
-    return out["posts"].select(*ingest_plan.INGEST_COLUMNS)
+    return ingest_plan.ingest_view(out["posts"])
 
 
 def top_audience_posts(spark: SparkSession, data_dir: str) -> DataFrame:

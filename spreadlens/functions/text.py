@@ -26,7 +26,7 @@ def character_count(text: Column, is_reply: Column) -> Column:
     body = F.when(is_reply, F.regexp_replace(text, F.lit(REPLY_PREFIX), F.lit(""))).otherwise(text)
     stripped = F.length(F.regexp_replace(body, F.lit(LINK), F.lit("")))
     links = F.regexp_count(body, F.lit(LINK))
-    return F.greatest(stripped - links, F.lit(0)).cast("int")
+    return F.when(text.isNotNull(), F.greatest(stripped - links, F.lit(0))).cast("int")
 
 
 def tokens(text: Column) -> Column:

@@ -52,7 +52,7 @@ def batch_state(lines: DataFrame, quote_levels: int = QUOTE_LEVELS) -> BatchStat
 INGEST_COLUMNS = [
     "post_id",
     "created_at",
-    F.col("user.id").alias("user_id"),
+    "user_id",
     "is_quote",
     "quote_to",
     "is_reply",
@@ -69,6 +69,11 @@ INGEST_COLUMNS = [
 ]
 
 
+def ingest_view(posts: DataFrame) -> DataFrame:
+    """The ingest columns of a posts table (``user_id`` from the author struct)."""
+    return posts.withColumn("user_id", F.col("user.id")).select(*INGEST_COLUMNS)
+
+
 def ingest_posts(lines: DataFrame, quote_levels: int = QUOTE_LEVELS) -> tuple[DataFrame, DataFrame]:
     """Posts and interactions of a batch of capture lines, without writing anything."""
     st = batch_state(lines, quote_levels)
