@@ -308,10 +308,6 @@ def credits(rt_first: DataFrame, new_posts: DataFrame, known: DataFrame) -> Data
 
 # ---------------------------------------------------------------- folding state into stored tables
 
-def _empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
 def fold(
     post_st: DataFrame,
     rt_st: DataFrame,
@@ -331,25 +327,26 @@ def fold(
 
     With no stored tables this is the batch ingest of the observations.
     """
-    spark = post_st.sparkSession
     from spreadlens.schemas import INTERACTIONS, POSTS
+    from spreadlens.session import cut_lineage
 
     if stored_posts is None:
-        stored_posts = spark.createDataFrame([], POSTS)
-    if stored_history is None:
-        stored_history = spark.createDataFrame([], INTERACTIONS)
-
-    stored_ids = stored_posts.select("post_id")
-    new_st = post_st.join(stored_ids, "post_id", "left_anti")
-    new_first = new_st.select("post_id", "first_seq").join(post_dedup(new_st), "post_id")
-
-    stored_rt = stored_history.where(F.col("type") == "RT").select("target_id", "user_id").distinct()
-    rt_new = retweet_dedup(rt_st).join(stored_rt, ["target_id", "user_id"], "left_anti")
-
-    known = stored_ids.select("post_id", stored_seq().alias("first_seq")).unionByName(
-        new_st.select("post_id", "first_seq")
-    )
-    cr = credits(rt_new, new_first, known).withColumnRenamed("target_id", "post_id")
+        new_st = post_st
+        rt_new = retweet_dedup(rt_st)
+        known = post_st.select("post_id", "first_seq")
+    else:
+        stored_ids = stored_posts.select("post_id")
+        new_st = cut_lineage(post_st.join(stored_ids, "post_id", "left_anti"))
+        rt_new = retweet_dedup(rt_st)
+        if stored_history is not None:
+            stored_rt = stored_history.where(F.col("type") == "RT").select("target_id", "user_id").distinct()
+            rt_new = rt_new.join(stored_rt, ["target_id", "user_id"], "left_anti")
+        known = stored_ids.select("post_id", stored_seq().alias("first_seq")).unionByName(
+            new_st.select("post_id", "first_seq")
+        )
+    rt_new = cut_lineage(rt_new)
+    new_first = new_st.select("post_id", "first_seq", *[F.col(f"first.{c}").alias(c) for c in FIRST_FIELDS])
+    cr = cut_lineage(credits(rt_new, new_first, known).withColumnRenamed("target_id", "post_id"))
 
     # New posts: everything from the state.
     bests = [F.col(f"best_{c}") for c in _COUNTERS]
@@ -385,32 +382,38 @@ def fold(
         _chosen_rs(*bests).alias("rs"),
     )
 
-    # Stored posts: merge counters and credits onto the stored row.
-    sp = stored_posts.alias("p")
-    st = post_st.select("post_id", *[f"best_{c}" for c in _COUNTERS])
-    merged = sp.join(st, "post_id", "left").join(cr, "post_id", "left")
-    combined = {}
-    for c in _COUNTERS:
-        stored_best = _best(F.col(f"p.{c}"), stored_seq(), F.col("p.rs"))
-        combined[c] = F.least(stored_best, F.col(f"best_{c}"))
-    updated = {
-        c: F.greatest(F.col(f"p.{c}"), _max_of(F.col(f"best_{c}"))) for c in _COUNTERS
-    }
-    has_obs = F.col("best_retweet_count").isNotNull()
-    overrides = {
-        **updated,
-        "rs": F.when(has_obs, _chosen_rs(*combined.values())).otherwise(F.col("p.rs")),
-        "visibility_value": F.col("p.visibility_value") + F.coalesce("credit", F.lit(0.0)),
-        "visibility_count_rt": F.col("p.visibility_count_rt") + F.coalesce("n_rt", F.lit(0)),
-        "visibility_count_quote": F.col("p.visibility_count_quote") + F.coalesce("n_quote", F.lit(0)),
-        "visibility_count_reply": F.col("p.visibility_count_reply") + F.coalesce("n_reply", F.lit(0)),
-    }
-    old_posts = merged.select(
-        *[overrides.get(f.name, F.col(f"p.{f.name}")).alias(f.name) for f in POSTS.fields]
-    )
-    posts = old_posts.unionByName(new_posts.select(*[f.name for f in POSTS.fields]))
+    new_cols = new_posts.select(*[f.name for f in POSTS.fields])
+    if stored_posts is None:
+        posts = new_cols
+    else:
+        # Stored posts: merge counters and credits onto the stored row.
+        sp = stored_posts.alias("p")
+        st = post_st.select("post_id", *[f"best_{c}" for c in _COUNTERS])
+        merged = sp.join(st, "post_id", "left").join(cr, "post_id", "left")
+        combined = {}
+        for c in _COUNTERS:
+            stored_best = _best(F.col(f"p.{c}"), stored_seq(), F.col("p.rs"))
+            combined[c] = F.least(stored_best, F.col(f"best_{c}"))
+        updated = {
+            c: F.greatest(F.col(f"p.{c}"), _max_of(F.col(f"best_{c}"))) for c in _COUNTERS
+        }
+        has_obs = F.col("best_retweet_count").isNotNull()
+        overrides = {
+            **updated,
+            "rs": F.when(has_obs, _chosen_rs(*combined.values())).otherwise(F.col("p.rs")),
+            "visibility_value": F.col("p.visibility_value") + F.coalesce("credit", F.lit(0.0)),
+            "visibility_count_rt": F.col("p.visibility_count_rt") + F.coalesce("n_rt", F.lit(0)),
+            "visibility_count_quote": F.col("p.visibility_count_quote") + F.coalesce("n_quote", F.lit(0)),
+            "visibility_count_reply": F.col("p.visibility_count_reply") + F.coalesce("n_reply", F.lit(0)),
+        }
+        old_posts = merged.select(
+            *[overrides.get(f.name, F.col(f"p.{f.name}")).alias(f.name) for f in POSTS.fields]
+        )
+        posts = old_posts.unionByName(new_cols)
 
     new_interactions = interaction_rows(rt_new, new_first)
+    if stored_history is None:
+        return posts, new_interactions
     interactions = stored_history.select(*[f.name for f in INTERACTIONS.fields]).unionByName(new_interactions)
     return posts, interactions
 
