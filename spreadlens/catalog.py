@@ -586,7 +586,40 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Jobs whose result a DuckDB query over the input tables states; the files lie
 # beside the code of the operators they check.
-REFERENCE_SQL: dict[str, str] = {}
+REFERENCE_SQL: dict[str, str] = {
+    "calendar_features": "operators/calendar_features.sql",
+    "capture_clean": "sources/capture_clean.sql",
+    "cascade_ancestors": "operators/cascade_ancestors.sql",
+    "cascade_descendants": "operators/cascade_descendants.sql",
+    "cascade_edges": "operators/cascade_edges.sql",
+    "cascade_expand": "operators/cascade_expand.sql",
+    "cascade_vertices": "operators/cascade_vertices.sql",
+    "composite_score": "operators/composite_score.sql",
+    "corpus_census": "operators/corpus_census.sql",
+    "cross_metric_rank": "operators/cross_metric_rank.sql",
+    "daypart_flags": "operators/daypart_flags.sql",
+    "harmonic_visibility": "operators/harmonic_visibility.sql",
+    "history_lookup": "operators/history_lookup.sql",
+    "isolated_roots": "operators/isolated_roots.sql",
+    "keyed_update": "operators/keyed_update.sql",
+    "metric_bounds": "operators/metric_bounds.sql",
+    "metric_normalize": "operators/metric_normalize.sql",
+    "muffled_discussion": "operators/muffled_discussion.sql",
+    "post_classify": "operators/post_classify.sql",
+    "post_lookup": "operators/post_lookup.sql",
+    "presence_flags": "operators/presence_flags.sql",
+    "pure_discussion": "operators/pure_discussion.sql",
+    "ratio_success_absolute": "operators/ratio_success_absolute.sql",
+    "raw_load": "sources/raw_load.sql",
+    "regression_label": "operators/regression_label.sql",
+    "scoring_run": "operators/scoring_run.sql",
+    "split_random": "operators/split_random.sql",
+    "success_label": "operators/success_label.sql",
+    "table_scan": "sources/table_scan.sql",
+    "text_characters": "operators/text_characters.sql",
+    "text_terms": "operators/text_terms.sql",
+    "top_k_by_metric": "operators/top_k_by_metric.sql",
+}
 
 
 def reference_sql() -> dict[str, str]:
