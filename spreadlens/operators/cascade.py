@@ -8,15 +8,17 @@ checkpointed so a lost executor recomputes one round only. The only value
 that reaches the driver is whether the frontier is empty. The loops stop at
 ``max_depth`` with an error, which also catches cycles in bad input.
 
-Edges are hash-partitioned once on the join key and checkpointed, so every
-round shuffles only the (shrinking) frontier; adaptive execution broadcasts
-small frontiers and splits skewed partitions at run time.
+Edges are hash-partitioned once on the join key and persisted for the
+duration of a loop, so every round shuffles only the (shrinking) frontier;
+adaptive execution broadcasts small frontiers and splits skewed partitions at
+run time. Frontiers are written as Parquet under the checkpoint folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,10 +103,14 @@ def _loop(
 
 
 def _partitioned(links: DataFrame, key: str) -> DataFrame:
+    """Unique weighted edges hash-partitioned on ``key`` and kept in memory / disk.
+
+    Every round joins on ``key``, so the edges are shuffled once; a lost
+    block is rebuilt from the edge table with one shuffle.
+    """
     edges = _unique_edges(links).withColumn("w", edge_weight(F.col("link_type")))
-    n = links.sparkSession.sparkContext.defaultParallelism
-    parts = max(n, int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return cut_lineage(edges.repartition(parts, key))
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def discussion_frontiers(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> list[DataFrame]:
@@ -128,7 +134,10 @@ def discussion_frontiers(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -
             .withColumnRenamed("parent_id", "id")
         )
 
-    return _loop(first, step, max_depth)
+    try:
+        return _loop(first, step, max_depth)
+    finally:
+        edges.unpersist()
 
 
 def discussion_measures(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataFrame:
@@ -200,7 +209,10 @@ def expand_from_roots(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> D
         reach = frontier.select("root_id", F.col("child_id").alias("node")).distinct()
         return below(reach).dropDuplicates(["root_id", "child_id", "parent_id"])
 
-    levels = _loop(first, step, max_depth)
+    try:
+        levels = _loop(first, step, max_depth)
+    finally:
+        edges.unpersist()
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
@@ -230,7 +242,10 @@ def ancestors(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataFrame
             .distinct()
         )
 
-    levels = _loop(first, step, max_depth)
+    try:
+        levels = _loop(first, step, max_depth)
+    finally:
+        edges.unpersist()
     out = levels[0].select("seed_id", "ancestor_id", F.lit(1).alias("d"))
     for d, lv in enumerate(levels[1:], start=2):
         out = out.unionByName(lv.select("seed_id", "ancestor_id", F.lit(d).alias("d")))
@@ -252,7 +267,10 @@ def descendants(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataFra
             .agg(F.sum("paths").alias("paths"))
         )
 
-    levels = _loop(first, step, max_depth)
+    try:
+        levels = _loop(first, step, max_depth)
+    finally:
+        edges.unpersist()
     out = levels[0].withColumn("d", F.lit(1))
     for d, lv in enumerate(levels[1:], start=2):
         out = out.unionByName(lv.withColumn("d", F.lit(d)))
@@ -280,7 +298,10 @@ def vertex_depths(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataF
             .distinct()
         )
 
-    levels = _loop(roots, step, max_depth)
+    try:
+        levels = _loop(roots, step, max_depth)
+    finally:
+        edges.unpersist()
     out = levels[0].withColumn("depth", F.lit(0))
     for d, lv in enumerate(levels[1:], start=1):
         out = out.unionByName(lv.withColumn("depth", F.lit(d)))

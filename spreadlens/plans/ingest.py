@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spreadlens.operators import cascade, folding
 from spreadlens.operators.observations import observations
-from spreadlens.session import cut_lineage, write_table
+from spreadlens.session import cut_lineage, spread, write_table
 from spreadlens.settings import QUOTE_LEVELS
 from spreadlens.sources.capture import capture_clean, raw_load
 
@@ -36,7 +36,7 @@ def batch_state(lines: DataFrame, quote_levels: int = QUOTE_LEVELS) -> BatchStat
     The compact observations and both states are checkpointed: the fold reads
     each state several times, and none of those reads re-parses the input.
     """
-    kept = capture_clean(lines)
+    kept = spread(capture_clean(lines))
     envelopes, rejects = raw_load(kept, quote_levels)
     obs = observations(envelopes, quote_levels)
     compact = cut_lineage(folding.compact_observations(obs))

@@ -42,13 +42,31 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably in the checkpoint folder and drop its lineage.
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
-    Used inside iterative loops so that a lost executor recomputes one round,
-    not the whole history.
+    The result has no lineage: a lost executor re-reads the files instead of
+    recomputing the history, which matters inside iterative loops. Unlike an
+    RDD checkpoint, the data is computed once (not once to count and again to
+    save) and stored columnar and compressed.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/spreadlens/stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many tasks as the cluster has cores.
+
+    A large input already arrives in many splits and passes through untouched;
+    only an input read as fewer partitions than cores (one small file, say) is
+    redistributed round-robin, so a CPU-heavy step such as JSON parsing does
+    not run in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
@@ -57,7 +75,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read if partition_by else df.sparkSession.read.schema(df.schema)
+    return reader.parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
