@@ -41,7 +41,7 @@ CLASSIFICATION_FAMILIES = ("naive_bayes", "svc", "logistic")
 FAMILY_ORDER = REGRESSION_FAMILIES + CLASSIFICATION_FAMILIES
 
 # Concurrent candidate fits submitted from the driver.
-FIT_THREADS = 4
+FIT_THREADS = 8
 
 
 def grid_points(grid: Grid) -> list[dict]:
