@@ -44,51 +44,41 @@ def _obs(status: Column) -> Column:
     return F.struct(*[status[f].alias(f) for f in _OBS_FIELDS])
 
 
-def _chain(env: Column, quote_levels: int) -> Column:
-    """Array of emitted chain elements, outermost first."""
-    rt = env["retweeted_status"].isNotNull()
-    base = env["retweeted_status"]
-    levels: list[tuple[Column, Column]] = []  # (status struct column for RT case, for plain case)
-    rt_side, plain_side = base, env
-    for _ in range(quote_levels + 1):
-        levels.append((rt_side, plain_side))
-        rt_side, plain_side = rt_side["quoted_status"], plain_side["quoted_status"]
-
-    def pick(k: int, field: str) -> Column:
-        a, b = levels[k]
-        return F.when(rt, a[field]).otherwise(b[field])
+def _base(env: Column) -> Column:
+    """The status the chain continues from: the retweeted one, else the envelope itself.
 
-    def pick_status(k: int) -> Column:
-        a, b = levels[k]
-        return F.when(rt, _obs(a)).otherwise(_obs(b))
+    Without its arrival time and retweeted status the envelope has exactly the
+    type of a retweeted status, so one struct column serves both cases.
+    """
+    return F.when(env["retweeted_status"].isNotNull(), env["retweeted_status"]).otherwise(
+        env.dropFields("timestamp_ms", "retweeted_status")
+    )
 
-    def quoted_id(k: int) -> Column:
-        a, b = levels[k]
-        return F.when(rt, a["quoted_status"]["id"]).otherwise(b["quoted_status"]["id"])
 
-    def continues(k: int) -> Column:
-        a, b = levels[k]
-        present = F.when(rt, a["quoted_status"].isNotNull()).otherwise(b["quoted_status"].isNotNull())
-        return present & F.coalesce(pick(k, "is_quote_status"), F.lit(False))
+def _chain(env: Column, quote_levels: int) -> Column:
+    """Array of emitted chain elements, outermost first."""
+    rt = env["retweeted_status"].isNotNull()
+    levels = [_base(env)]
+    for _ in range(quote_levels):
+        levels.append(levels[-1]["quoted_status"])
 
     elements = [
         F.struct(
             _obs(env).alias("s"),
             F.lit("RT").alias("role"),
-            base["id"].alias("target_id"),
+            env["retweeted_status"]["id"].alias("target_id"),
             rt.alias("emitted"),
         )
     ]
     emitted = F.lit(True)
-    for k in range(quote_levels + 1):
-        goes_on = continues(k)
-        role = F.when(goes_on, F.lit("quote")).otherwise(F.lit("normal"))
-        target = F.when(goes_on, quoted_id(k))
+    for status in levels:
+        quoted = status["quoted_status"]
+        goes_on = quoted.isNotNull() & F.coalesce(status["is_quote_status"], F.lit(False))
         elements.append(
             F.struct(
-                pick_status(k).alias("s"),
-                role.alias("role"),
-                target.alias("target_id"),
+                _obs(status).alias("s"),
+                F.when(goes_on, F.lit("quote")).otherwise(F.lit("normal")).alias("role"),
+                F.when(goes_on, quoted["id"]).alias("target_id"),
                 emitted.alias("emitted"),
             )
         )
@@ -103,16 +93,17 @@ def observations(envelopes: DataFrame, quote_levels: int = QUOTE_LEVELS) -> Data
     ``role`` (RT, quote, normal), ``target_id`` and the struct ``s`` holding
     the status fields.
     """
-    chain = _chain(F.col("env"), quote_levels)
+    # Innermost status first, so the generator's index is the position.
+    chain = F.reverse(_chain(F.col("env"), quote_levels))
     exploded = envelopes.select(
-        "file_name", "line_no", "envelope_id", "arrival_ms", F.posexplode(chain).alias("_i", "_e"), F.size(chain).alias("_n")
+        "file_name", "line_no", "envelope_id", "arrival_ms", F.posexplode(chain).alias("position", "_e")
     )
     return exploded.select(
         "file_name",
         "line_no",
         "envelope_id",
         "arrival_ms",
-        (F.col("_n") - 1 - F.col("_i")).cast("int").alias("position"),
+        F.col("position").cast("int").alias("position"),
         F.col("_e.role").alias("role"),
         F.col("_e.target_id").alias("target_id"),
         F.col("_e.s").alias("s"),
@@ -274,18 +265,15 @@ def origin_resolve(envelopes: DataFrame, stored_posts: DataFrame, quote_levels:
     no broadcast, since the stored table grows with the data).
     """
     env = F.col("env")
-    rt = env["retweeted_status"]
-    cur = F.when(rt.isNotNull(), rt["id"]).otherwise(env["id"])
-    hops = F.when(rt.isNotNull(), F.lit(1)).otherwise(F.lit(0))
-    rt_side, plain_side = rt, env
+    status = _base(env)
+    cur = status["id"]
+    hops = F.when(env["retweeted_status"].isNotNull(), F.lit(1)).otherwise(F.lit(0))
     for _ in range(quote_levels + 1):
-        rt_q, plain_q = rt_side["quoted_status"], plain_side["quoted_status"]
-        nxt = F.when(rt.isNotNull(), rt_q).otherwise(plain_q)
-        present = nxt.isNotNull()
-        cur = F.when(present, F.when(rt.isNotNull(), rt_q["id"]).otherwise(plain_q["id"])).otherwise(cur)
+        quoted = status["quoted_status"]
+        present = quoted.isNotNull()
+        cur = F.when(present, quoted["id"]).otherwise(cur)
         hops = hops + F.when(present, 1).otherwise(0)
-        if _ < quote_levels:
-            rt_side, plain_side = rt_q, plain_q
+        status = quoted
     resolved = envelopes.select("file_name", "line_no", "envelope_id", cur.alias("origin_id"), hops.cast("int").alias("hops"))
     stored_ids = stored_posts.select(F.col("post_id").alias("origin_id")).distinct().withColumn("in_stored", F.lit(True))
     return resolved.join(stored_ids, "origin_id", "left").select(

@@ -58,9 +58,15 @@ _CORRUPT = "_corrupt_record"
 
 
 def _parsed(lines: DataFrame, quote_levels: int) -> DataFrame:
+    """Lines with their parsed envelope ``env``, each line parsed exactly once.
+
+    The parse is produced by a generator over a one-element array: filters on
+    the parsed value then stay above it, instead of being pushed below the
+    projection with the parser copied into them (which would parse twice).
+    """
     schema = envelope_type(quote_levels).add(_CORRUPT, "string")
     env = F.from_json(F.col("line"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    return lines.select("file_name", "line_no", "line", env.alias("env"))
+    return lines.select("file_name", "line_no", "line", F.inline(F.array(F.struct(env.alias("env")))))
 
 
 def _reason(env: Column) -> Column:
