@@ -520,58 +520,53 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(_train(spark, data_dir, "logistic", "success_label"), "label", "probability")
 
 
-def _trained(spark: SparkSession, data_dir: str, job: str):
+def _store(spark: SparkSession, data_dir: str):
     from spreadlens.plans import modeling
 
-    out = run_folder(spark, job)
-    table = _model_table(spark, data_dir, out)
-    board = modeling.model_training_run(table, out)
-    return table, board, f"{out}/models", out
+    return modeling.ModelStore(spark, data_dir, lambda: _scored(spark, data_dir))
 
 
 def model_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train every family for every target, choose on validation, save models and leaderboard."""
-    return _trained(spark, data_dir, "model_training_run")[1]
+    return _store(spark, data_dir).train()
 
 
 def model_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict normalized PD for every stored post with the chosen saved model."""
     from spreadlens.plans import modeling
 
-    out = run_folder(spark, "model_scoring_run")
-    table = _model_table(spark, data_dir, out)
-    board = modeling.model_training_run(table, out, targets=("pd_normalized",))
-    return modeling.model_scoring_run(table, board, f"{out}/models", out, "pd_normalized")
+    store = _store(spark, data_dir)
+    board = store.ensure(("pd_normalized",))
+    return modeling.model_scoring_run(store.table(), board, store.models, run_folder(spark, "model_scoring_run"), "pd_normalized")
 
 
 def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation scores of each family's kept model per target; best per metric."""
     from spreadlens.plans import modeling
 
-    table, _board, models, _out = _trained(spark, data_dir, "model_compare")
-    return modeling.model_compare(table, models)
+    store = _store(spark, data_dir)
+    store.ensure()
+    return modeling.model_compare(store.table(), store.models)
 
 
 def load_or_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each family's model per target, or train, test and save it."""
     from spreadlens.plans import modeling
 
-    out = run_folder(spark, "load_or_train")
-    return modeling.load_or_train(_model_table(spark, data_dir, out), f"{out}/models")
+    store = _store(spark, data_dir)
+    return modeling.load_or_train(store.table(), store.models)
 
 
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-part predictions of the best PD model, as a table."""
+    from spreadlens.models import training as tr
     from spreadlens.plans import modeling
 
-    out = run_folder(spark, "batch_predict")
-    table = _model_table(spark, data_dir, out)
-    board = modeling.model_training_run(table, out, targets=("pd_normalized",))
+    store = _store(spark, data_dir)
+    board = store.ensure(("pd_normalized",))
     family = modeling.chosen_family(board, "pd_normalized")
-    from spreadlens.models import training as tr
-
-    model = tr.load(f"{out}/models/pd_normalized/{family}")
-    _, _, test = modeling.parts(modeling.target_rows(table, "pd_normalized"))
+    model = tr.load(f"{store.models}/pd_normalized/{family}")
+    _, _, test = modeling.parts(modeling.target_rows(store.table(), "pd_normalized"))
     return modeling.batch_predict(model, test, classifier=False)
 
 

@@ -7,6 +7,8 @@ post) and persisted; every search reads it. Models are Spark ML pipelines
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -89,10 +91,10 @@ def model_training_run(table: DataFrame, out: str, targets: tuple[str, ...] = RE
 
     Scores are RMSE for regressions (lower wins) and area under ROC for the
     success classifiers (higher wins); the first family in order wins ties and
-    failed families are never chosen. Models go to ``out/models/<target>/<family>``.
+    failed families are never chosen. Models go to ``out/models/<target>/<family>``
+    and each target's leaderboard rows to ``out/leaderboard/target=<target>``.
     """
     spark = table.sparkSession
-    rows = []
     for target in targets:
         classifier = target == SUCCESS
         train, valid, test = parts(target_rows(table, target))
@@ -113,9 +115,61 @@ def model_training_run(table: DataFrame, out: str, targets: tuple[str, ...] = RE
                 continue
             if best is None or (v > entries[best][1] if classifier else v < entries[best][1]):
                 best = i
-        rows += [(target, f, v, t, i == best) for i, (f, v, t) in enumerate(entries)]
-    board = spark.createDataFrame(rows, "target string, family string, validation_score double, test_score double, chosen boolean")
-    return write_table(board, f"{out}/leaderboard")
+        rows = [(f, v, t, i == best) for i, (f, v, t) in enumerate(entries)]
+        spark.createDataFrame(rows, BOARD_SCHEMA).write.mode("overwrite").parquet(f"{out}/leaderboard/target={target}")
+    return read_board(spark, out, targets)
+
+
+BOARD_SCHEMA = "family string, validation_score double, test_score double, chosen boolean"
+
+
+def read_board(spark, out: str, targets: tuple[str, ...]) -> DataFrame:
+    """The leaderboard rows of ``targets``: target, family, scores, chosen."""
+    board = spark.read.schema(BOARD_SCHEMA + ", target string").parquet(f"{out}/leaderboard")
+    return board.where(F.col("target").isin(list(targets))).select(
+        "target", "family", "validation_score", "test_score", "chosen"
+    )
+
+
+class ModelStore:
+    """Saved models, leaderboard and model table of one input folder.
+
+    Kept under ``<checkpoint folder>/spreadlens/model-store-<key of the input
+    folder>``, so jobs that only need trained models load them instead of
+    training again (train once, load many times). Training always overwrites.
+    """
+
+    def __init__(self, spark, data_key: str, scored: Callable[[], DataFrame]):
+        import hashlib
+
+        from spreadlens.session import checkpoint_root
+
+        self.spark = spark
+        self.root = f"{checkpoint_root(spark)}/spreadlens/model-store-{hashlib.sha1(data_key.encode()).hexdigest()[:16]}"
+        self._scored = scored
+        self._table = None
+
+    @property
+    def models(self) -> str:
+        return f"{self.root}/models"
+
+    def table(self) -> DataFrame:
+        if self._table is None:
+            if path_exists(self.spark, f"{self.root}/model_table/_SUCCESS"):
+                self._table = tr.persisted(self.spark.read.parquet(f"{self.root}/model_table"))
+            else:
+                self._table = model_table(self._scored(), self.root)
+        return self._table
+
+    def train(self, targets: tuple[str, ...] = REGRESSION_TARGETS + (SUCCESS,)) -> DataFrame:
+        return model_training_run(self.table(), self.root, targets)
+
+    def ensure(self, targets: tuple[str, ...] = REGRESSION_TARGETS + (SUCCESS,)) -> DataFrame:
+        """Leaderboard of ``targets``, training only the targets not trained yet."""
+        missing = tuple(t for t in targets if not path_exists(self.spark, f"{self.root}/leaderboard/target={t}/_SUCCESS"))
+        if missing:
+            model_training_run(self.table(), self.root, missing)
+        return read_board(self.spark, self.root, targets)
 
 
 def chosen_family(board: DataFrame, target: str) -> str:
