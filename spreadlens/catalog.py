@@ -592,6 +592,7 @@ REFERENCE_SQL: dict[str, str] = {
     "composite_score": "operators/composite_score.sql",
     "corpus_census": "operators/corpus_census.sql",
     "cross_metric_rank": "operators/cross_metric_rank.sql",
+    "filter_by_kind": "operators/filter_by_kind.sql",
     "daypart_flags": "operators/daypart_flags.sql",
     "harmonic_visibility": "operators/harmonic_visibility.sql",
     "history_lookup": "operators/history_lookup.sql",
@@ -600,6 +601,7 @@ REFERENCE_SQL: dict[str, str] = {
     "metric_bounds": "operators/metric_bounds.sql",
     "metric_normalize": "operators/metric_normalize.sql",
     "muffled_discussion": "operators/muffled_discussion.sql",
+    "origin_resolve": "operators/origin_resolve.sql",
     "post_classify": "operators/post_classify.sql",
     "post_lookup": "operators/post_lookup.sql",
     "presence_flags": "operators/presence_flags.sql",
