@@ -589,13 +589,16 @@ REFERENCE_SQL: dict[str, str] = {
     "cascade_edges": "operators/cascade_edges.sql",
     "cascade_expand": "operators/cascade_expand.sql",
     "cascade_vertices": "operators/cascade_vertices.sql",
+    "chain_unnest": "operators/chain_unnest.sql",
     "composite_score": "operators/composite_score.sql",
     "corpus_census": "operators/corpus_census.sql",
+    "counter_merge": "operators/counter_merge.sql",
     "cross_metric_rank": "operators/cross_metric_rank.sql",
-    "filter_by_kind": "operators/filter_by_kind.sql",
     "daypart_flags": "operators/daypart_flags.sql",
+    "filter_by_kind": "operators/filter_by_kind.sql",
     "harmonic_visibility": "operators/harmonic_visibility.sql",
     "history_lookup": "operators/history_lookup.sql",
+    "interaction_history": "operators/interaction_history.sql",
     "isolated_roots": "operators/isolated_roots.sql",
     "keyed_update": "operators/keyed_update.sql",
     "metric_bounds": "operators/metric_bounds.sql",
@@ -606,9 +609,11 @@ REFERENCE_SQL: dict[str, str] = {
     "post_lookup": "operators/post_lookup.sql",
     "presence_flags": "operators/presence_flags.sql",
     "pure_discussion": "operators/pure_discussion.sql",
+    "ratio_success": "operators/ratio_success.sql",
     "ratio_success_absolute": "operators/ratio_success_absolute.sql",
     "raw_load": "sources/raw_load.sql",
     "regression_label": "operators/regression_label.sql",
+    "retweet_dedup": "operators/retweet_dedup.sql",
     "scoring_run": "operators/scoring_run.sql",
     "split_random": "operators/split_random.sql",
     "success_label": "operators/success_label.sql",
@@ -616,6 +621,7 @@ REFERENCE_SQL: dict[str, str] = {
     "text_characters": "operators/text_characters.sql",
     "text_terms": "operators/text_terms.sql",
     "top_k_by_metric": "operators/top_k_by_metric.sql",
+    "visibility": "operators/visibility.sql",
 }
 
 
