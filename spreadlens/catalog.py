@@ -606,6 +606,8 @@ REFERENCE_SQL: dict[str, str] = {
     "muffled_discussion": "operators/muffled_discussion.sql",
     "origin_resolve": "operators/origin_resolve.sql",
     "post_classify": "operators/post_classify.sql",
+    "post_dedup": "operators/post_dedup.sql",
+    "post_flatten": "operators/post_flatten.sql",
     "post_lookup": "operators/post_lookup.sql",
     "presence_flags": "operators/presence_flags.sql",
     "pure_discussion": "operators/pure_discussion.sql",
