@@ -43,7 +43,8 @@ def write_capture_text(kept: DataFrame, path: str) -> None:
     Range partitioning on (file_name, line_no) keeps a large file spread over
     several tasks whose part files, taken in name order, follow line order.
     """
-    n = max(1, kept.sparkSession.sparkContext.defaultParallelism)
+    spark = kept.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     (
         kept.repartitionByRange(n, "file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
