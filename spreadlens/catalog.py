@@ -187,6 +187,11 @@ def cascade_graft(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def cascade_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of vertices at each shortest distance below every root."""
+    return cascade.root_depth_profile(_t(spark, data_dir, "cascade_links"))
+
+
 # ---------------------------------------------------------------- scoring and reports
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,6 +268,11 @@ def lookalike_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return job(_scored(spark, data_dir), run_folder(spark, "lookalike_report"))
 
 
+def author_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: posts, total and best visibility, total PD and best AVG_M."""
+    return metrics.author_reach(_scored(spark, data_dir))
+
+
 def success_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate top-fifth cut-off of AVG_M."""
     return metrics.success_threshold_approx(_scored(spark, data_dir))
@@ -582,6 +592,8 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # Jobs whose result a DuckDB query over the input tables states; the files lie
 # beside the code of the operators they check.
 REFERENCE_SQL: dict[str, str] = {
+    "author_reach": "operators/author_reach.sql",
+    "cascade_depth_profile": "operators/cascade_depth_profile.sql",
     "calendar_features": "operators/calendar_features.sql",
     "capture_clean": "sources/capture_clean.sql",
     "cascade_ancestors": "operators/cascade_ancestors.sql",

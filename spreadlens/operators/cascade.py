@@ -331,3 +331,37 @@ def cascade_graft(links: DataFrame, recorded: DataFrame) -> tuple[DataFrame, Dat
         ).alias("grafted"),
     )
     return merged, out
+
+
+def root_depth_profile(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataFrame:
+    """(root_id, depth, vertices): how many vertices lie at each shortest distance below each root.
+
+    A frontier per root walks down one level per round, keeping only pairs not
+    reached at a smaller depth; the counts are one aggregate over all levels.
+    Roots are vertices that are never a child; an isolated root has no rows.
+    """
+    edges = _partitioned(links, "parent_id")
+    children = edges.select(F.col("child_id").alias("node")).distinct()
+    roots = edges.select(F.col("parent_id").alias("node")).distinct().join(children, "node", "left_anti")
+    first = roots.select(F.col("node").alias("root_id"), "node").join(
+        edges.withColumnRenamed("parent_id", "node"), "node"
+    ).select("root_id", F.col("child_id").alias("node")).distinct()
+
+    def step(frontier: DataFrame, _d: int) -> DataFrame:
+        return (
+            frontier.join(edges.withColumnRenamed("parent_id", "node"), "node")
+            .select("root_id", F.col("child_id").alias("node"))
+            .distinct()
+        )
+
+    try:
+        levels = _loop(first, step, max_depth)
+    finally:
+        edges.unpersist()
+    out = levels[0].withColumn("d", F.lit(1))
+    for d, lv in enumerate(levels[1:], start=2):
+        out = out.unionByName(lv.withColumn("d", F.lit(d)))
+    nearest = out.groupBy("root_id", "node").agg(F.min("d").alias("depth"))
+    return nearest.groupBy("root_id", "depth").agg(F.count(F.lit(1)).alias("vertices")).select(
+        "root_id", F.col("depth").cast("int").alias("depth"), "vertices"
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadlens.functions.scores import engagement, ratio
@@ -145,8 +145,6 @@ def exact_quantile(values: DataFrame, col: str, q: float = SUCCESS_QUANTILE) ->
     for r in stats:
         if seen + r["c"] >= k:
             rows = ranged.where(F.col("pid") == r["pid"]).select("v", "c")
-            from pyspark.sql import Window
-
             w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
             hit = (
                 rows.withColumn("cum", F.sum("c").over(w) + F.lit(seen))
@@ -171,3 +169,18 @@ def success_threshold_approx(scored: DataFrame, q: float = SUCCESS_QUANTILE, acc
     """Approximate ``q`` quantile of avg_m (a value of the data) and the exact count."""
     x = F.col("avg_m").cast("double")
     return scored.agg(F.percentile_approx(x, q, accuracy).alias("threshold"), F.count(x).alias("n"))
+
+
+def author_reach(scored: DataFrame) -> DataFrame:
+    """Per author: stored posts, total and best visibility, total PD and best AVG_M.
+
+    One aggregate by author with a partial phase, so an author with a great
+    many posts is combined map-side.
+    """
+    return scored.groupBy(F.col("user.id").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum("visibility_value").alias("total_visibility"),
+        F.max("visibility_value").alias("best_visibility"),
+        F.sum("pd").alias("total_pd"),
+        F.max("avg_m").alias("best_avg_m"),
+    )
