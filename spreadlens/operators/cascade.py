@@ -79,9 +79,15 @@ def cascade_vertices(posts: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def isolated_roots(posts: DataFrame, links: DataFrame) -> DataFrame:
-    """Stored posts that are neither a child nor a parent of any edge."""
-    ends = links.select(F.col("child_id").alias("post_id")).unionByName(
-        links.select(F.col("parent_id").alias("post_id"))
+    """Stored posts that are neither a child nor a parent of any edge.
+
+    Edge ends are deduplicated first (map-side), so the hot parent of a big
+    cascade reaches the anti join once, not once per edge.
+    """
+    ends = (
+        links.select(F.col("child_id").alias("post_id"))
+        .unionByName(links.select(F.col("parent_id").alias("post_id")))
+        .distinct()
     )
     return posts.select("post_id").join(ends, "post_id", "left_anti")
 

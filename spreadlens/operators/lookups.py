@@ -18,8 +18,13 @@ PATCHABLE = {
 
 
 def post_lookup(posts: DataFrame, keys: DataFrame, key: str = "post_id") -> DataFrame:
-    """Stored rows whose id is among ``keys`` (repeated keys return rows once)."""
-    return posts.join(keys.select(F.col(key).alias("post_id")), "post_id", "left_semi").select(
+    """Stored rows whose id is among ``keys`` (repeated keys return rows once).
+
+    Keys are deduplicated map-side first, so a key requested millions of times
+    reaches the semi join once.
+    """
+    wanted = keys.select(F.col(key).alias("post_id")).distinct()
+    return posts.join(wanted, "post_id", "left_semi").select(
         "post_id", F.col("user.id").alias("user_id"), "is_quote", "is_reply", "visibility_value"
     )
 
