@@ -195,8 +195,11 @@ def cascade_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring and reports
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored stored posts, written once so that every later scan reads the result."""
+    from spreadlens.session import cut_lineage
+
     links = _t(spark, data_dir, "cascade_links")
-    return metrics.score_posts(_t(spark, data_dir, "stored_posts"), cascade.discussion_measures(links))
+    return cut_lineage(metrics.score_posts(_t(spark, data_dir, "stored_posts"), cascade.discussion_measures(links)))
 
 
 def ratio_success_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
