@@ -596,10 +596,10 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # beside the code of the operators they check.
 REFERENCE_SQL: dict[str, str] = {
     "author_reach": "operators/author_reach.sql",
-    "cascade_depth_profile": "operators/cascade_depth_profile.sql",
     "calendar_features": "operators/calendar_features.sql",
     "capture_clean": "sources/capture_clean.sql",
     "cascade_ancestors": "operators/cascade_ancestors.sql",
+    "cascade_depth_profile": "operators/cascade_depth_profile.sql",
     "cascade_descendants": "operators/cascade_descendants.sql",
     "cascade_edges": "operators/cascade_edges.sql",
     "cascade_expand": "operators/cascade_expand.sql",
@@ -616,6 +616,9 @@ REFERENCE_SQL: dict[str, str] = {
     "interaction_history": "operators/interaction_history.sql",
     "isolated_roots": "operators/isolated_roots.sql",
     "keyed_update": "operators/keyed_update.sql",
+    "lookalike_counts": "operators/lookalike_counts.sql",
+    "lookalike_pairs": "operators/lookalike_pairs.sql",
+    "lookalike_report": "operators/lookalike_report.sql",
     "metric_bounds": "operators/metric_bounds.sql",
     "metric_normalize": "operators/metric_normalize.sql",
     "muffled_discussion": "operators/muffled_discussion.sql",
@@ -626,13 +629,16 @@ REFERENCE_SQL: dict[str, str] = {
     "post_lookup": "operators/post_lookup.sql",
     "presence_flags": "operators/presence_flags.sql",
     "pure_discussion": "operators/pure_discussion.sql",
+    "rank_report": "operators/rank_report.sql",
     "ratio_success": "operators/ratio_success.sql",
     "ratio_success_absolute": "operators/ratio_success_absolute.sql",
     "raw_load": "sources/raw_load.sql",
     "regression_label": "operators/regression_label.sql",
     "retweet_dedup": "operators/retweet_dedup.sql",
     "scoring_run": "operators/scoring_run.sql",
+    "split_audit": "operators/split_audit.sql",
     "split_random": "operators/split_random.sql",
+    "split_stratified": "operators/split_stratified.sql",
     "success_label": "operators/success_label.sql",
     "table_scan": "sources/table_scan.sql",
     "text_characters": "operators/text_characters.sql",
