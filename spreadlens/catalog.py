@@ -598,7 +598,9 @@ REFERENCE_SQL: dict[str, str] = {
     "author_reach": "operators/author_reach.sql",
     "calendar_features": "operators/calendar_features.sql",
     "capture_clean": "sources/capture_clean.sql",
+    "capture_ingest": "operators/capture_ingest.sql",
     "cascade_ancestors": "operators/cascade_ancestors.sql",
+    "cascade_attach": "operators/cascade_attach.sql",
     "cascade_depth_profile": "operators/cascade_depth_profile.sql",
     "cascade_descendants": "operators/cascade_descendants.sql",
     "cascade_edges": "operators/cascade_edges.sql",
@@ -610,12 +612,16 @@ REFERENCE_SQL: dict[str, str] = {
     "counter_merge": "operators/counter_merge.sql",
     "cross_metric_rank": "operators/cross_metric_rank.sql",
     "daypart_flags": "operators/daypart_flags.sql",
+    "feature_scale": "operators/feature_scale.sql",
+    "feature_vector": "operators/feature_vector.sql",
+    "feature_vector_raw": "operators/feature_vector_raw.sql",
     "filter_by_kind": "operators/filter_by_kind.sql",
     "harmonic_visibility": "operators/harmonic_visibility.sql",
     "history_lookup": "operators/history_lookup.sql",
     "interaction_history": "operators/interaction_history.sql",
     "isolated_roots": "operators/isolated_roots.sql",
     "keyed_update": "operators/keyed_update.sql",
+    "libsvm_load": "sources/libsvm_load.sql",
     "lookalike_counts": "operators/lookalike_counts.sql",
     "lookalike_pairs": "operators/lookalike_pairs.sql",
     "lookalike_report": "operators/lookalike_report.sql",
@@ -643,6 +649,7 @@ REFERENCE_SQL: dict[str, str] = {
     "table_scan": "sources/table_scan.sql",
     "text_characters": "operators/text_characters.sql",
     "text_terms": "operators/text_terms.sql",
+    "top_audience_posts": "operators/top_audience_posts.sql",
     "top_k_by_metric": "operators/top_k_by_metric.sql",
     "visibility": "operators/visibility.sql",
 }
