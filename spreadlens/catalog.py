@@ -605,6 +605,7 @@ REFERENCE_SQL: dict[str, str] = {
     "cascade_descendants": "operators/cascade_descendants.sql",
     "cascade_edges": "operators/cascade_edges.sql",
     "cascade_expand": "operators/cascade_expand.sql",
+    "cascade_graft": "operators/cascade_graft.sql",
     "cascade_vertices": "operators/cascade_vertices.sql",
     "chain_unnest": "operators/chain_unnest.sql",
     "composite_score": "operators/composite_score.sql",
@@ -646,6 +647,7 @@ REFERENCE_SQL: dict[str, str] = {
     "split_random": "operators/split_random.sql",
     "split_stratified": "operators/split_stratified.sql",
     "success_label": "operators/success_label.sql",
+    "table_append": "sources/table_append.sql",
     "table_scan": "sources/table_scan.sql",
     "text_characters": "operators/text_characters.sql",
     "text_terms": "operators/text_terms.sql",
