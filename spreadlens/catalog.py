@@ -45,8 +45,8 @@ def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "raw_load")
     kept = capture.capture_clean(_t(spark, data_dir, "capture_lines"))
     accepted, rejects = capture.raw_load(kept)
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    accepted.write.mode("overwrite").parquet(f"{out}/envelopes")
+    rejects.write.parquet(f"{out}/rejects")
+    accepted.write.parquet(f"{out}/envelopes")
     return spark.read.parquet(f"{out}/envelopes").select(*capture.RAW_LOAD_COLUMNS)
 
 
@@ -183,7 +183,7 @@ def cascade_graft(spark: SparkSession, data_dir: str) -> DataFrame:
     links = _t(spark, data_dir, "cascade_links")
     recorded = cascade.cascade_edges(_t(spark, data_dir, "stored_history"))
     merged, out = cascade.cascade_graft(links, recorded)
-    merged.write.mode("overwrite").parquet(f"{run_folder(spark, 'cascade_graft')}/edges")
+    merged.write.parquet(f"{run_folder(spark, 'cascade_graft')}/edges")
     return out
 
 
@@ -332,7 +332,7 @@ def feature_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     from spreadlens.operators import features
 
     scaled, bounds = features.feature_scale(_posts(spark, data_dir))
-    bounds.write.mode("overwrite").parquet(f"{run_folder(spark, 'feature_scale')}/bounds")
+    bounds.write.parquet(f"{run_folder(spark, 'feature_scale')}/bounds")
     return scaled
 
 
@@ -393,7 +393,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored interactions with those of the capture batch appended."""
     out = f"{run_folder(spark, 'table_append')}/interactions"
-    _t(spark, data_dir, "stored_history").write.mode("overwrite").parquet(out)
+    _t(spark, data_dir, "stored_history").write.parquet(out)
     new_rows = interaction_history(spark, data_dir)
     return tables.table_append(new_rows, out)
 

@@ -223,7 +223,7 @@ def predictions(model: PipelineModel, rows: DataFrame, classifier: bool) -> Data
 
 
 def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    model.write().save(path)
 
 
 def load(path: str) -> PipelineModel:

@@ -119,7 +119,7 @@ def incremental_ingest(
     the same batch onto the result changes nothing.
     """
     st = batch_state(lines, quote_levels)
-    st.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    st.rejects.write.parquet(f"{out}/rejects")
     posts_df, interactions_df = folding.fold(st.posts, st.retweets, stored_posts, stored_history)
     posts = write_table(posts_df, f"{out}/posts")
     interactions = write_table(interactions_df, f"{out}/interactions")

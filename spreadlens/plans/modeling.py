@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spreadlens.models import training as tr
 from spreadlens.models.evaluation import classification_metrics, regression_metrics
 from spreadlens.operators import cascade, features, metrics, splits
-from spreadlens.session import path_exists, write_table
+from spreadlens.session import child_folders, path_exists, write_table
 from spreadlens.settings import FEATURE_COLUMNS, REGRESSION_TARGETS
 
 SUCCESS = "success_label"
@@ -66,7 +66,7 @@ def train_one(table: DataFrame, family: str, target: str, out: str, grid: list[d
     train, valid, test = parts(target_rows(table, target))
     res = tr.train_family(family, train, valid, grid)
     spark = table.sparkSession
-    tr.leaderboard(spark, res.candidates, res.chosen, res.baseline).write.mode("overwrite").parquet(
+    tr.leaderboard(spark, res.candidates, res.chosen, res.baseline).write.parquet(
         f"{out}/candidates/{target}/{family}"
     )
     if res.chosen is None:
@@ -116,7 +116,7 @@ def model_training_run(table: DataFrame, out: str, targets: tuple[str, ...] = RE
             if best is None or (v > entries[best][1] if classifier else v < entries[best][1]):
                 best = i
         rows = [(f, v, t, i == best) for i, (f, v, t) in enumerate(entries)]
-        spark.createDataFrame(rows, BOARD_SCHEMA).write.mode("overwrite").parquet(f"{out}/leaderboard/target={target}")
+        spark.createDataFrame(rows, BOARD_SCHEMA).write.parquet(f"{out}/leaderboard/target={target}")
     return read_board(spark, out, targets)
 
 
@@ -132,11 +132,12 @@ def read_board(spark, out: str, targets: tuple[str, ...]) -> DataFrame:
 
 
 class ModelStore:
-    """Saved models, leaderboard and model table of one input folder.
+    """Saved models, leaderboards and model table of one input folder.
 
     Kept under ``<checkpoint folder>/spreadlens/model-store-<key of the input
-    folder>``, so jobs that only need trained models load them instead of
-    training again (train once, load many times). Training always overwrites.
+    folder>`` in versions ``v-<time>-<id>``. Jobs that only need trained models
+    use the latest version (train once, load many times); training makes a new
+    version, and nothing already saved is ever replaced or removed.
     """
 
     def __init__(self, spark, data_key: str, scored: Callable[[], DataFrame]):
@@ -145,31 +146,57 @@ class ModelStore:
         from spreadlens.session import checkpoint_root
 
         self.spark = spark
-        self.root = f"{checkpoint_root(spark)}/spreadlens/model-store-{hashlib.sha1(data_key.encode()).hexdigest()[:16]}"
+        key = hashlib.sha1(data_key.encode()).hexdigest()[:16]
+        self.base = f"{checkpoint_root(spark)}/spreadlens/model-store-{key}"
         self._scored = scored
+        self._root = None
         self._table = None
 
+    def _latest(self) -> str | None:
+        for name in reversed(child_folders(self.spark, self.base)):
+            if name.startswith("v-") and path_exists(self.spark, f"{self.base}/{name}/model_table/_SUCCESS"):
+                return f"{self.base}/{name}"
+        return None
+
+    def _new_version(self) -> None:
+        import time
+        import uuid
+
+        self._root = f"{self.base}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        self._table = model_table(self._scored(), self._root)
+
+    @property
+    def root(self) -> str:
+        if self._root is None:
+            latest = self._latest()
+            if latest is None:
+                self._new_version()
+            else:
+                self._root = latest
+        return self._root
+
     @property
     def models(self) -> str:
         return f"{self.root}/models"
 
     def table(self) -> DataFrame:
+        root = self.root
         if self._table is None:
-            if path_exists(self.spark, f"{self.root}/model_table/_SUCCESS"):
-                self._table = tr.persisted(self.spark.read.parquet(f"{self.root}/model_table"))
-            else:
-                self._table = model_table(self._scored(), self.root)
+            self._table = tr.persisted(self.spark.read.parquet(f"{root}/model_table"))
         return self._table
 
     def train(self, targets: tuple[str, ...] = REGRESSION_TARGETS + (SUCCESS,)) -> DataFrame:
-        return model_training_run(self.table(), self.root, targets)
+        """Train every family for ``targets`` into a new version."""
+        self._new_version()
+        return model_training_run(self._table, self._root, targets)
 
     def ensure(self, targets: tuple[str, ...] = REGRESSION_TARGETS + (SUCCESS,)) -> DataFrame:
         """Leaderboard of ``targets``, training only the targets not trained yet."""
-        missing = tuple(t for t in targets if not path_exists(self.spark, f"{self.root}/leaderboard/target={t}/_SUCCESS"))
+        root = self.root
+        missing = tuple(t for t in targets if not path_exists(self.spark, f"{root}/leaderboard/target={t}/_SUCCESS"))
         if missing:
-            model_training_run(self.table(), self.root, missing)
-        return read_board(self.spark, self.root, targets)
+            model_training_run(self.table(), root, missing)
+        return read_board(self.spark, root, targets)
 
 
 def chosen_family(board: DataFrame, target: str) -> str:

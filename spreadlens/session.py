@@ -69,7 +69,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
     writer = df.write.mode(mode)
     if partition_by:
@@ -97,17 +97,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def latest_batch(spark: SparkSession, path: str) -> int | None:
-    """Largest ``k`` among the complete ``batch_id=k`` folders under ``path``."""
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
-        return None
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id="):
-            done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-            k = int(name.split("=", 1)[1])
-            if done and (best is None or k > best):
-                best = k
-    return best
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())

@@ -49,7 +49,7 @@ def write_capture_text(kept: DataFrame, path: str) -> None:
         kept.repartitionByRange(n, "file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
-        .write.mode("overwrite")
+        .write
         .partitionBy("file_name")
         .text(path)
     )
