@@ -593,7 +593,8 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 
 # Jobs whose result a DuckDB query over the input tables states; the files lie
-# beside the code of the operators they check.
+# beside the code of the operators they check. The streamed ingest must end
+# where one incremental ingest of all lines ends, so both share one query.
 REFERENCE_SQL: dict[str, str] = {
     "author_reach": "operators/author_reach.sql",
     "calendar_features": "operators/calendar_features.sql",
@@ -619,6 +620,7 @@ REFERENCE_SQL: dict[str, str] = {
     "filter_by_kind": "operators/filter_by_kind.sql",
     "harmonic_visibility": "operators/harmonic_visibility.sql",
     "history_lookup": "operators/history_lookup.sql",
+    "incremental_ingest": "plans/incremental_ingest.sql",
     "interaction_history": "operators/interaction_history.sql",
     "isolated_roots": "operators/isolated_roots.sql",
     "keyed_update": "operators/keyed_update.sql",
@@ -646,6 +648,7 @@ REFERENCE_SQL: dict[str, str] = {
     "split_audit": "operators/split_audit.sql",
     "split_random": "operators/split_random.sql",
     "split_stratified": "operators/split_stratified.sql",
+    "stream_ingest": "plans/incremental_ingest.sql",
     "success_label": "operators/success_label.sql",
     "table_append": "sources/table_append.sql",
     "table_scan": "sources/table_scan.sql",
