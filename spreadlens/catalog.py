@@ -192,6 +192,13 @@ def cascade_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cascade.root_depth_profile(_t(spark, data_dir, "cascade_links"))
 
 
+def cascade_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded interactions per cascade and hour since its root was posted."""
+    return cascade.cascade_growth(
+        _t(spark, data_dir, "cascade_links"), _t(spark, data_dir, "stored_history"), _t(spark, data_dir, "stored_posts")
+    )
+
+
 # ---------------------------------------------------------------- scoring and reports
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -607,6 +614,7 @@ REFERENCE_SQL: dict[str, str] = {
     "cascade_edges": "operators/cascade_edges.sql",
     "cascade_expand": "operators/cascade_expand.sql",
     "cascade_graft": "operators/cascade_graft.sql",
+    "cascade_growth": "operators/cascade_growth.sql",
     "cascade_vertices": "operators/cascade_vertices.sql",
     "chain_unnest": "operators/chain_unnest.sql",
     "composite_score": "operators/composite_score.sql",

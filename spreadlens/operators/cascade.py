@@ -371,3 +371,26 @@ def root_depth_profile(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) ->
     return nearest.groupBy("root_id", "depth").agg(F.count(F.lit(1)).alias("vertices")).select(
         "root_id", F.col("depth").cast("int").alias("depth"), "vertices"
     )
+
+
+def cascade_growth(links: DataFrame, interactions: DataFrame, posts: DataFrame) -> DataFrame:
+    """(root_id, hour, interactions): recorded interactions per cascade and hour since its root.
+
+    Every interaction is charged to each root its acting post lies under
+    (through the stored edges); the hour counts from the root's creation, so
+    roots that are not stored posts (no creation time) are left out. One
+    aggregate with a partial phase by (root, hour): the hot cascade is
+    combined map-side.
+    """
+    up = ancestors(links)
+    roots = cascade_vertices(posts, links).where("root").select(F.col("id").alias("root_id"))
+    under = up.join(roots, up.ancestor_id == roots.root_id).select(F.col("seed_id").alias("post_id"), "root_id")
+    born = posts.select(F.col("post_id").alias("root_id"), F.col("created_at").alias("root_at"))
+    acts = interactions.select("post_id", "created_at")
+    hours = F.floor((F.unix_seconds(F.col("created_at")) - F.unix_seconds(F.col("root_at"))) / 3600).cast("int")
+    return (
+        acts.join(under, "post_id")
+        .join(born, "root_id")
+        .groupBy("root_id", hours.alias("hour"))
+        .agg(F.count(F.lit(1)).alias("interactions"))
+    )
