@@ -199,6 +199,11 @@ def cascade_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cascade_half_life(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cascade: its interactions and the hour by which half of them had arrived."""
+    return cascade.cascade_half_life(cascade_growth(spark, data_dir))
+
+
 # ---------------------------------------------------------------- scoring and reports
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -615,6 +620,7 @@ REFERENCE_SQL: dict[str, str] = {
     "cascade_expand": "operators/cascade_expand.sql",
     "cascade_graft": "operators/cascade_graft.sql",
     "cascade_growth": "operators/cascade_growth.sql",
+    "cascade_half_life": "operators/cascade_half_life.sql",
     "cascade_vertices": "operators/cascade_vertices.sql",
     "chain_unnest": "operators/chain_unnest.sql",
     "composite_score": "operators/composite_score.sql",

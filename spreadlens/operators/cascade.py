@@ -394,3 +394,27 @@ def cascade_growth(links: DataFrame, interactions: DataFrame, posts: DataFrame)
         .groupBy("root_id", hours.alias("hour"))
         .agg(F.count(F.lit(1)).alias("interactions"))
     )
+
+
+def cascade_half_life(growth: DataFrame) -> DataFrame:
+    """(root_id, interactions, half_life_hour): the first hour by whose end half of a cascade's interactions had arrived.
+
+    Works on :func:`cascade_growth` rows, one per (root, hour): a running sum
+    in a window per root, whose rows are hours (a few hundred per cascade at
+    most), not interactions.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("root_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    total = Window.partitionBy("root_id")
+    running = growth.select(
+        "root_id",
+        "hour",
+        F.sum("interactions").over(w).alias("so_far"),
+        F.sum("interactions").over(total).alias("total"),
+    )
+    return (
+        running.where(F.col("so_far") * 2 >= F.col("total"))
+        .groupBy("root_id")
+        .agg(F.first("total").alias("interactions"), F.min("hour").alias("half_life_hour"))
+    )
