@@ -288,6 +288,12 @@ def author_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.author_reach(_scored(spark, data_dir))
 
 
+def author_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: cascades rooted at their posts and the largest PD and MD among them."""
+    vertices = cascade.cascade_vertices(_t(spark, data_dir, "stored_posts"), _t(spark, data_dir, "cascade_links"))
+    return metrics.author_cascades(_scored(spark, data_dir), vertices)
+
+
 def success_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate top-fifth cut-off of AVG_M."""
     return metrics.success_threshold_approx(_scored(spark, data_dir))
@@ -608,6 +614,7 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # beside the code of the operators they check. The streamed ingest must end
 # where one incremental ingest of all lines ends, so both share one query.
 REFERENCE_SQL: dict[str, str] = {
+    "author_cascades": "operators/author_cascades.sql",
     "author_reach": "operators/author_reach.sql",
     "calendar_features": "operators/calendar_features.sql",
     "capture_clean": "sources/capture_clean.sql",

@@ -184,3 +184,17 @@ def author_reach(scored: DataFrame) -> DataFrame:
         F.sum("pd").alias("total_pd"),
         F.max("avg_m").alias("best_avg_m"),
     )
+
+
+def author_cascades(scored: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Per author: cascades rooted at their posts (roots with something below) and the largest PD.
+
+    ``vertices`` are the graph's vertices with their root flag. Authors
+    without such a cascade are left out. One semi join with the root ids and
+    one aggregate by author with a partial phase.
+    """
+    roots = vertices.where("root").select(F.col("id").alias("post_id"))
+    rooted = scored.where(F.col("pd") > 0).join(roots, "post_id", "left_semi")
+    return rooted.groupBy(F.col("user.id").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("cascades"), F.max("pd").alias("largest_pd"), F.max("md").alias("largest_md")
+    )
