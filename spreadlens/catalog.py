@@ -294,6 +294,16 @@ def author_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.author_cascades(_scored(spark, data_dir), vertices)
 
 
+def language_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: stored posts, total visibility and mean AVG_M."""
+    return metrics.language_reach(_scored(spark, data_dir))
+
+
+def hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashtag: posts carrying it, their total visibility and best AVG_M."""
+    return metrics.hashtag_reach(_scored(spark, data_dir))
+
+
 def success_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate top-fifth cut-off of AVG_M."""
     return metrics.success_threshold_approx(_scored(spark, data_dir))
@@ -640,11 +650,13 @@ REFERENCE_SQL: dict[str, str] = {
     "feature_vector_raw": "operators/feature_vector_raw.sql",
     "filter_by_kind": "operators/filter_by_kind.sql",
     "harmonic_visibility": "operators/harmonic_visibility.sql",
+    "hashtag_reach": "operators/hashtag_reach.sql",
     "history_lookup": "operators/history_lookup.sql",
     "incremental_ingest": "plans/incremental_ingest.sql",
     "interaction_history": "operators/interaction_history.sql",
     "isolated_roots": "operators/isolated_roots.sql",
     "keyed_update": "operators/keyed_update.sql",
+    "language_reach": "operators/language_reach.sql",
     "libsvm_load": "sources/libsvm_load.sql",
     "lookalike_counts": "operators/lookalike_counts.sql",
     "lookalike_pairs": "operators/lookalike_pairs.sql",

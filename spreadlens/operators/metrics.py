@@ -198,3 +198,32 @@ def author_cascades(scored: DataFrame, vertices: DataFrame) -> DataFrame:
     return rooted.groupBy(F.col("user.id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("cascades"), F.max("pd").alias("largest_pd"), F.max("md").alias("largest_md")
     )
+
+
+def language_reach(scored: DataFrame) -> DataFrame:
+    """Per language (null kept as its own group): posts, total visibility and mean AVG_M."""
+    return scored.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum("visibility_value").alias("total_visibility"),
+        F.avg("avg_m").alias("mean_avg_m"),
+    )
+
+
+def hashtag_reach(scored: DataFrame) -> DataFrame:
+    """Per hashtag text (as written): posts carrying it, their total visibility and best AVG_M.
+
+    A post counts once per distinct tag it carries. The explode runs where the
+    posts are read; the aggregate by tag has a partial phase, so a tag on a
+    great many posts is combined map-side.
+    """
+    tags = F.array_distinct(F.transform(F.col("hashtags"), lambda h: h["text"]))
+    return (
+        scored.select(F.explode(tags).alias("hashtag"), "visibility_value", "avg_m")
+        .where(F.col("hashtag").isNotNull())
+        .groupBy("hashtag")
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.sum("visibility_value").alias("total_visibility"),
+            F.max("avg_m").alias("best_avg_m"),
+        )
+    )
