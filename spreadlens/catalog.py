@@ -304,6 +304,11 @@ def hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.hashtag_reach(_scored(spark, data_dir))
 
 
+def mention_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mentioned account: posts mentioning it and their total visibility."""
+    return metrics.mention_reach(_scored(spark, data_dir))
+
+
 def success_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate top-fifth cut-off of AVG_M."""
     return metrics.success_threshold_approx(_scored(spark, data_dir))
@@ -661,6 +666,7 @@ REFERENCE_SQL: dict[str, str] = {
     "lookalike_counts": "operators/lookalike_counts.sql",
     "lookalike_pairs": "operators/lookalike_pairs.sql",
     "lookalike_report": "operators/lookalike_report.sql",
+    "mention_reach": "operators/mention_reach.sql",
     "metric_bounds": "operators/metric_bounds.sql",
     "metric_normalize": "operators/metric_normalize.sql",
     "muffled_discussion": "operators/muffled_discussion.sql",

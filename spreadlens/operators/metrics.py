@@ -227,3 +227,14 @@ def hashtag_reach(scored: DataFrame) -> DataFrame:
             F.max("avg_m").alias("best_avg_m"),
         )
     )
+
+
+def mention_reach(scored: DataFrame) -> DataFrame:
+    """Per mentioned account id: posts mentioning it (once each) and their total visibility."""
+    ids = F.array_distinct(F.transform(F.col("mentions"), lambda m: m["id"]))
+    return (
+        scored.select(F.explode(ids).alias("mentioned_id"), "visibility_value")
+        .where(F.col("mentioned_id").isNotNull())
+        .groupBy("mentioned_id")
+        .agg(F.count(F.lit(1)).alias("posts"), F.sum("visibility_value").alias("total_visibility"))
+    )
