@@ -9,6 +9,7 @@ document's language is the one that holds the largest share of its words.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 from zlib import crc32
 
 import numpy as np
@@ -42,15 +43,9 @@ def features(word: str) -> list[int]:
     letters = word if word.isalpha() else "".join(filter(str.isalpha, word))
     if not letters:
         return []
-    w = f"<{letters}>"
-    grams = [w[i : i + n] for n in (2, 3) for i in range(len(w) - n + 1)]
-    affixes = [f"{n}{letters[:n]}" for n in (1, 2, 3, 4)] + [f"-{letters[-n:]}" for n in (1, 2, 3, 4)]
-    return [crc32(g.encode()) % BUCKETS for g in (*grams, *affixes, f"={letters}")]
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(-1, keepdims=True))
-    return e / e.sum(-1, keepdims=True)
+    w = f"<{letters}>".encode()
+    grams = [w, w[:4], w[:5], w[-4:], w[-5:], *(w[i : i + 3] for i in range(len(w) - 2))]
+    return [crc32(g) % BUCKETS for g in grams]
 
 
 def fit(texts: list[str], labels: list[str], length: int = 48, epochs: int = 3, rate: float = 0.3, seed: int = 7) -> Model:
@@ -172,6 +167,17 @@ class Labeller:
         return total
 
 
+_kept: dict[str, Labeller] = {}
+
+
+def _labeller(name: str, model: Model) -> Labeller:
+    """The labeller of the model called ``name``, kept with its words while the Python worker lives."""
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = Labeller(model)
+    return _kept[name]
+
+
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", each: int = SAMPLE) -> Model:
     """A model from a bounded sample of ``docs``: about ``each`` whole texts of every non-null language."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
@@ -185,13 +191,11 @@ def language(text: str | Column, model: Model) -> Column:
     Texts that are null or have no letter get ``und`` and 0, as do all where the model knows no language.
     """
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("shares", pa.map_(pa.string(), pa.float64()))])
-    made: list[Labeller] = []
+    name = uuid4().hex
 
     def of(texts: pa.Array) -> pa.Array:
-        if not made:
-            made.append(Labeller(model))
-        out = []
-        for row in made[0].shares([t or "" for t in texts.to_pylist()]) if model.languages else np.zeros((len(texts), 0)):
+        labeller, out = _labeller(name, model), []
+        for row in labeller.shares([t or "" for t in texts.to_pylist()]) if model.languages else np.zeros((len(texts), 0)):
             if not row.sum():
                 out.append({"lang": UNKNOWN, "score": 0.0, "shares": []})
                 continue

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from spreadlens.llm.subwords import WordIds, read_vocabulary
+from spreadlens.llm.subwords import read_vocabulary, word_ids
 from spreadlens.session import cut_lineage
 
 CAPACITY = 4096
@@ -33,14 +33,11 @@ def token_pieces(text: str | Column, vocabulary: str, capacity: int = CAPACITY,
     """Each text's ids, closed by ``end``, as pieces of at most ``capacity`` with a checksum of their ids."""
     kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
     last = np.array([end], "<u4").tobytes()
-    made: list[WordIds] = []
 
     def of(texts: pa.Array) -> pa.Array:
-        if not made:
-            made.append(WordIds(vocabulary))
-        out = []
+        known, out = word_ids(vocabulary), []
         for text in texts.to_pylist():
-            ids = made[0].text(text or "") + last
+            ids = known.text(text or "") + last
             cuts = range(0, len(ids), 4 * capacity)
             out.append([
                 {"piece": i, "start": a // 4, "length": len(part := ids[a : a + 4 * capacity]) // 4, "ids_crc32": zlib.crc32(part)}

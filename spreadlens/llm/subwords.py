@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -27,7 +28,7 @@ def _byte_letters() -> dict[int, str]:
 class WordIds:
     """Little-endian unsigned 32-bit ids of words; ``vocabulary`` is the tokenizer's JSON text."""
 
-    def __init__(self, vocabulary: str, remember: int = 400_000):
+    def __init__(self, vocabulary: str, remember: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.letters, self.remember = _byte_letters(), remember
         self.known: dict[str, bytes] = {}
@@ -63,6 +64,12 @@ class WordIds:
         return b"".join(out)
 
 
+@lru_cache(1)
+def word_ids(vocabulary: str) -> WordIds:
+    """The ids of one vocabulary, remembered for as long as the Python worker lives."""
+    return WordIds(vocabulary)
+
+
 def read_vocabulary(folder: str | None = None) -> str:
     """The vocabulary file's text, from ``folder`` or else the folder in TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
