@@ -9,6 +9,7 @@ time linear in its words.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from spreadlens.llm.remembered import Remembered
 from spreadlens.llm.samples import balanced_sample, remainder
 
 BUCKETS, FACTORS = 1 << 15, 6
@@ -39,6 +41,12 @@ def structure(raw: bytes, n_words: int) -> list[float]:
 N_STATS = len(structure(b"", 0))
 
 
+@lru_cache(1)
+def buckets() -> Remembered:
+    """The bucket of each word, remembered while the Python worker lives."""
+    return Remembered(lambda word: crc32(word) % BUCKETS, 700_000)
+
+
 @dataclass
 class Texts:
     """Features of some texts: buckets of all words in a row, words in each text, and structure statistics."""
@@ -48,18 +56,16 @@ class Texts:
     stats: np.ndarray
 
 
-def read(texts: list[str | None], known: dict[bytes, int]) -> Texts:
-    """Features of texts; ``known`` remembers the bucket of each lower-cased word. An empty text has one blank word."""
-    buckets, sizes, stats = [], [], []
+def read(texts: list[str | None], known: Remembered) -> Texts:
+    """Features of texts; ``known`` gives the bucket of each lower-cased word. An empty text has one blank word."""
+    places, sizes, stats = [], [], []
     for text in texts:
         raw = (text or "").encode()
         words = raw.lower().split() or [b""]
-        for word in set(words).difference(known):
-            known[word] = crc32(word) % BUCKETS
-        buckets.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
+        places.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
         sizes.append(len(words))
         stats.append(structure(raw, len(words)))
-    return Texts(np.concatenate([*buckets, np.zeros(0, np.int32)]), np.array(sizes, int), np.array(stats).reshape(-1, N_STATS))
+    return Texts(np.concatenate([*places, np.zeros(0, np.int32)]), np.array(sizes, int), np.array(stats).reshape(-1, N_STATS))
 
 
 @dataclass
@@ -83,7 +89,7 @@ class Model:
 
 def fit(texts: list[str], labels: list[int], epochs: int = 12, rate: float = 0.1, decay: float = 1e-4, seed: int = 3) -> Model:
     """A model of the chance that the label is 1; both classes count alike, however many texts they have."""
-    rng, known = np.random.default_rng(seed), {}
+    rng, known = np.random.default_rng(seed), buckets()
     model = Model(rng.normal(0, 0.05, (BUCKETS, FACTORS + 1)), rng.normal(0, 0.05, (N_STATS, FACTORS + 1)))
     model.words[:, 0] = model.stats[:, 0] = 0
     slopes = [np.full(model.words.shape, 1e-6), np.full(model.stats.shape, 1e-6)]
@@ -115,13 +121,10 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
 def quality(text: str | Column, model: Model) -> Column:
     """Each text's chance, from 0 to 1, of being good; null texts are scored as empty ones."""
-    known: dict[bytes, int] = {}
 
     def of(texts: pa.Array) -> pa.Array:
-        out = []
+        known, out = buckets(), []
         for at in range(0, len(texts), 500):
-            if len(known) > 1_000_000:
-                known.clear()
             out.append(model.scores(read(texts.slice(at, 500).to_pylist(), known)))
         return pa.array(np.concatenate([*out, np.zeros(0)]))
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from spreadlens.llm.remembered import Remembered
 from spreadlens.session import cut_lineage
 
 WINDOW = 35
@@ -31,21 +32,17 @@ class Hasher:
     """Hashes of word windows, each from two running sums."""
 
     def __init__(self, remember: int = 500_000):
-        self.words: dict[bytes, int] = {}
-        self.remember, self.up, self.down = remember, np.ones(1, np.uint64), np.ones(1, np.uint64)
+        self.words = Remembered(xxh64_intdigest, remember)
+        self.up, self.down = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
     def windows(self, words: list[bytes], length: int) -> np.ndarray:
         """A 64-bit hash of the ``length`` words from every position on."""
-        n, known = len(words), self.words
+        n = len(words)
         if n < length:
             return np.zeros(0, np.int64)
-        if len(known) > self.remember:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = xxh64_intdigest(word)
         if n > len(self.up):
             self.up, self.down = (np.cumprod(np.append(np.uint64(1), np.full(2 * n, b, np.uint64)), dtype=np.uint64) for b in (_BASE, _INVERSE))
-        sums = np.cumsum(np.fromiter(map(known.__getitem__, words), np.uint64, n) * self.up[:n], dtype=np.uint64)
+        sums = np.cumsum(np.fromiter(map(self.words.__getitem__, words), np.uint64, n) * self.up[:n], dtype=np.uint64)
         sums = np.append(np.uint64(0), sums)
         mixed = (sums[length:] - sums[:-length]) * self.down[: n - length + 1]
         return ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(_BASE)).view(np.int64)
@@ -54,12 +51,12 @@ class Hasher:
 def _known_here(hashes: np.ndarray, rows: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
     """Of each hash in this part of the input one row that asks for others; the rest are known to repeat."""
     order = np.argsort(hashes, kind="stable")
-    ordered = hashes[order]
-    first = np.append(True, ordered[1:] != ordered[:-1])[: len(order)]
-    more = np.append(ordered[1:] == ordered[:-1], False)[: len(order)]
+    same = np.append(False, hashes[order][1:] == hashes[order][:-1])[: len(order)]
+    first, more = np.empty(len(order), bool), np.empty(len(order), bool)
+    first[order], more[order] = ~same, np.append(same[1:], False)[: len(order)]
     # Rows that only pass on what is known here go anywhere, so that a frequent hash doesn't fill one task.
-    key = np.where(first, ordered, ordered + (rows[order] ^ places[order]) * 2 + 1)
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (key, rows[order], places[order].astype(np.int32), first, ~first | more)], ["hash", "row", "at", "asks", "again"])
+    key = np.where(first, hashes, hashes + (rows ^ places) * 2 + 1)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (key, rows, places.astype(np.int32), first, ~first | more)], ["hash", "row", "at", "asks", "again"])
 
 
 def _hashed(docs: DataFrame, length: int, places) -> DataFrame:

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+from spreadlens.llm.remembered import Remembered
+
 VOCABULARY = "word_bpe_49k.json"
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
@@ -28,40 +31,31 @@ def _byte_letters() -> dict[int, str]:
 class WordIds:
     """Little-endian unsigned 32-bit ids of words; ``vocabulary`` is the tokenizer's JSON text."""
 
-    def __init__(self, vocabulary: str, remember: int = 1_000_000):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.letters, self.remember = _byte_letters(), remember
-        self.known: dict[str, bytes] = {}
+    def __init__(self, vocabulary: str, remember: int = 500_000):
+        self.tokenizer, self.letters = Tokenizer.from_str(vocabulary), _byte_letters()
+        self.parts, self.words = Remembered(self._part, remember), Remembered(self._word, remember)
+
+    def pieces(self, part: str, kind: str = "I") -> bytes:
+        """Ids of a string that is merged as one, as numbers of the array type ``kind``."""
+        plain = part if part.isascii() and part.isalpha() else part.encode().decode("latin-1").translate(self.letters)
+        return array(kind, [t.id for t in self.tokenizer.model.tokenize(plain)]).tobytes()
 
     def _part(self, part: str) -> bytes:
-        ids = self.known.get(part)
-        if ids is None:
-            plain = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-            ids = self.known[part] = np.array([t.id for t in self.tokenizer.model.tokenize(plain)], "<u4").tobytes()
-        return ids
-
-    def word(self, word: str) -> bytes:
-        """Ids of one piece of text without ASCII white space."""
+        return self.pieces(part)
+
+    def _word(self, raw: bytes) -> bytes:
+        word = raw.decode()
         if "<|" in word:  # may name a special token
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         low = word if word.isascii() else unicodedata.normalize("NFC", word)
         low = "".join(map(str.lower, low)) if "Σ" in low else low.lower()  # each letter by itself
         if low[:-1].isalpha() and low[-1] in ".,":
-            return self._part(low[:-1]) + self._part(low[-1])
-        return b"".join(map(self._part, (low,) if low.isalpha() else _PARTS.findall(low)))
+            return self.parts[low[:-1]] + self.parts[low[-1]]
+        return b"".join(map(self.parts.__getitem__, (low,) if low.isalpha() else _PARTS.findall(low)))
 
     def text(self, text: str) -> bytes:
         """Ids of a whole text."""
-        known, words = self.known, text.encode().split()
-        out = []
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                if len(known) > self.remember:
-                    known.clear()
-                ids = known[word] = self.word(word.decode())
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.words.__getitem__, text.encode().split()))
 
 
 @lru_cache(1)
