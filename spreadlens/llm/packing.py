@@ -61,7 +61,7 @@ def _knapsack(price: np.ndarray) -> list[int]:
     return first
 
 
-def fractional_fillings(count: np.ndarray, rounds: int = 40, rate: float = 4.0) -> dict[tuple[int, ...], float]:
+def fractional_fillings(count: np.ndarray, rounds: int = 40, rate: float = 1.0) -> dict[tuple[int, ...], float]:
     """How often to use each filling so that every length is used about as often as it occurs."""
     capacity, used, amounts = len(count) - 1, np.zeros(len(count)), defaultdict(float)
     lengths = np.flatnonzero(count)[::-1].tolist()
@@ -134,9 +134,9 @@ def plan(count: np.ndarray) -> Places:
     if count[-1]:
         places.open((len(count) - 1,), int(count[-1]))
     rest = np.append(count[:-1], 0)
-    for filling, amount in sorted(fractional_fillings(rest).items(), key=lambda x: (-x[1], x[0])):
+    for filling, amount in sorted(fractional_fillings(rest).items(), key=lambda x: (-x[0][0], -x[1], x[0])):  # long pieces have the least choice
         fits = min(int(places.left[x]) // filling.count(x) for x in set(filling))
-        if n := min(fits, max(1, round(amount))):
+        if n := min(fits, int(amount)):
             places.open(filling, n)
     places.best_fit()
     return places
