@@ -18,8 +18,8 @@ from spreadlens.session import cut_lineage
 def regression_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: n, mse, rmse, mae, r2 over rows where label and prediction are set.
 
-    A single pass: sums of errors and of labels and squared labels give R^2
-    without a second scan for the mean.
+    A single pass: errors are summed beside the variance of the labels. Labels
+    that are all equal leave R^2 null.
     """
     rows = pred.select(F.col(label).cast("double").alias("y"), F.col(prediction).cast("double").alias("p")).where(
         F.col("y").isNotNull() & F.col("p").isNotNull()
@@ -29,18 +29,17 @@ def regression_metrics(pred: DataFrame, label: str = "label", prediction: str =
         F.count(F.lit(1)).alias("n"),
         F.sum(err * err).alias("sse"),
         F.sum(F.abs(err)).alias("sae"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"),
+        F.var_pop("y").alias("variance"),
+        (F.min("y") == F.max("y")).alias("constant"),
     )
     n = F.col("n").cast("double")
     mse = F.when(F.col("n") > 0, F.col("sse") / n)
-    sst = F.col("syy") - F.col("sy") * F.col("sy") / n
     return agg.select(
         F.col("n").cast("long").alias("n"),
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
         F.when(F.col("n") > 0, F.col("sae") / n).alias("mae"),
-        F.when((F.col("n") > 0) & (F.abs(sst) > 1e-300), 1 - F.col("sse") / sst).alias("r2"),
+        F.when(~F.col("constant"), 1 - F.try_divide("sse", F.col("variance") * n)).alias("r2"),
     )
 
 
@@ -81,9 +80,9 @@ def classification_metrics(pred: DataFrame, label: str = "label", score: str = "
     # ROC: a positive at score s beats every negative below s and half of those tied.
     neg_below = F.col("N") - fp
     roc_part = F.col("pos") * (neg_below + 0.5 * F.col("neg"))
-    recall = tp / F.col("P")
+    recall = F.try_divide(tp, F.col("P"))
     precision = tp / (tp + fp)
-    prev_recall = tp0 / F.col("P")
+    prev_recall = F.try_divide(tp0, F.col("P"))
     prev_precision = F.when(tp0 + fp0 > 0, tp0 / (tp0 + fp0)).otherwise(precision)
     pr_part = (recall - prev_recall) * (precision + prev_precision) / 2
     agg = x.agg(
@@ -98,6 +97,6 @@ def classification_metrics(pred: DataFrame, label: str = "label", score: str = "
     return joined.select(
         (P + N).cast("long").alias("n"),
         P.cast("long").alias("positives"),
-        F.when((P > 0) & (N > 0), F.col("roc") / (P * N)).alias("area_under_roc"),
+        F.when((P > 0) & (N > 0), F.col("roc") / (P.cast("double") * N)).alias("area_under_roc"),
         F.when(P > 0, F.col("pr")).alias("area_under_pr"),
     )

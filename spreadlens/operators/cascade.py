@@ -5,8 +5,8 @@ a post that quotes one post and replies to another has two parents. Walks are
 frontier loops: each round is one join of the current frontier with the edge
 table and one aggregate with a partial phase, then the frontier is
 checkpointed so a lost executor recomputes one round only. The only value
-that reaches the driver is whether the frontier is empty. The loops stop at
-``max_depth`` with an error, which also catches cycles in bad input.
+that reaches the driver is whether the frontier is empty. Cascades may have any
+depth; edges that form a cycle, which would never end, are refused first.
 
 Edges are hash-partitioned once on the join key and persisted for the
 duration of a loop, so every round shuffles only the (shrinking) frontier;
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlens.session import cut_lineage
-from spreadlens.settings import INTERACTION_WEIGHTS, MAX_CASCADE_DEPTH
+from spreadlens.settings import INTERACTION_WEIGHTS
 
 # When a (child, parent) pair carries several interaction types, the higher rank wins.
 TYPE_RANK = {"RT": 1, "QT": 2, "RP": 3}
@@ -92,20 +92,30 @@ def isolated_roots(posts: DataFrame, links: DataFrame) -> DataFrame:
     return posts.select("post_id").join(ends, "post_id", "left_anti")
 
 
-def _loop(
-    first: DataFrame, step: Callable[[DataFrame, int], DataFrame], max_depth: int
-) -> list[DataFrame]:
-    """Frontiers 1, 2, ... until one is empty; each is checkpointed."""
-    frontiers = []
-    cur = cut_lineage(first)
-    depth = 1
-    while not cur.isEmpty():
-        frontiers.append(cur)
-        if depth >= max_depth:
-            raise RuntimeError(f"cascade deeper than {max_depth} levels (or a cycle in the edges)")
-        depth += 1
-        cur = cut_lineage(step(cur, depth))
-    return frontiers
+def _loop(first: DataFrame, step: Callable[[DataFrame, int], DataFrame]) -> list[DataFrame]:
+    """Frontiers 1, 2, ... until one is empty; each is checkpointed. The first is returned even if empty."""
+    frontiers = [cut_lineage(first)]
+    while not frontiers[-1].isEmpty():
+        frontiers.append(cut_lineage(step(frontiers[-1], len(frontiers) + 1)))
+    return frontiers[:-1] or frontiers
+
+
+def refuse_cycles(links: DataFrame) -> None:
+    """Raise ``ValueError`` if the edges form a cycle.
+
+    A cycle needs an edge whose parent is not older (smaller) than its child. Only when there
+    is one are childless vertices peeled off, round by round, until no edge or a cycle is left.
+    """
+    if links.where("parent_id >= child_id").isEmpty():
+        return
+    edges = cut_lineage(links.select("child_id", "parent_id").distinct())
+    left = edges.count()
+    while left:
+        parents = cut_lineage(edges.select(F.col("parent_id").alias("child_id")).distinct())
+        edges = cut_lineage(edges.join(parents, "child_id", "left_semi"))
+        before, left = left, edges.count()
+        if left == before:
+            raise ValueError("the edges form a cycle")
 
 
 def _partitioned(links: DataFrame, key: str) -> DataFrame:
@@ -114,12 +124,13 @@ def _partitioned(links: DataFrame, key: str) -> DataFrame:
     Every round joins on ``key``, so the edges are shuffled once; a lost
     block is rebuilt from the edge table with one shuffle.
     """
+    refuse_cycles(links)
     edges = _unique_edges(links).withColumn("w", edge_weight(F.col("link_type")))
     parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return edges.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def discussion_frontiers(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> list[DataFrame]:
+def discussion_frontiers(links: DataFrame) -> list[DataFrame]:
     """Per-depth path sums below every vertex.
 
     Frontier ``d`` has one row per vertex with a downward path of length
@@ -141,22 +152,22 @@ def discussion_frontiers(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -
         )
 
     try:
-        return _loop(first, step, max_depth)
+        return _loop(first, step)
     finally:
         edges.unpersist()
 
 
-def discussion_measures(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataFrame:
+def discussion_measures(links: DataFrame) -> DataFrame:
     """MD, PD and harmonic visibility of every vertex that is some edge's parent.
 
     MD adds ``ws / 2^(d-1)`` per depth, PD adds ``n`` (ANSI arithmetic raises
     on 64-bit overflow instead of wrapping), harmonic visibility adds ``ws / d``.
     """
-    frontiers = discussion_frontiers(links, max_depth)
+    frontiers = discussion_frontiers(links)
     parts = [
         f.select(
             "id",
-            (F.col("ws") / F.lit(float(2 ** (d - 1)))).alias("md"),
+            (F.col("ws") * F.lit(0.5 ** (d - 1))).alias("md"),
             F.col("n").alias("pd"),
             (F.col("ws") / F.lit(float(d))).alias("hv"),
         )
@@ -195,7 +206,7 @@ def cascade_attach(posts: DataFrame, links: DataFrame, measures: DataFrame | Non
     )
 
 
-def expand_from_roots(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataFrame:
+def expand_from_roots(links: DataFrame) -> DataFrame:
     """Every edge reachable below every root, once per root."""
     edges = _partitioned(links, "parent_id")
     children = edges.select("child_id").distinct()
@@ -216,7 +227,7 @@ def expand_from_roots(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> D
         return below(reach).dropDuplicates(["root_id", "child_id", "parent_id"])
 
     try:
-        levels = _loop(first, step, max_depth)
+        levels = _loop(first, step)
     finally:
         edges.unpersist()
     out = levels[0]
@@ -225,7 +236,7 @@ def expand_from_roots(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> D
     return out.dropDuplicates(["root_id", "parent_id", "child_id"])
 
 
-def ancestors(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataFrame:
+def ancestors(links: DataFrame) -> DataFrame:
     """(seed, ancestor, min_distance, max_distance) for every child seed.
 
     Only rows whose current ancestor itself has a parent are carried to the
@@ -249,7 +260,7 @@ def ancestors(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataFrame
         )
 
     try:
-        levels = _loop(first, step, max_depth)
+        levels = _loop(first, step)
     finally:
         edges.unpersist()
     out = levels[0].select("seed_id", "ancestor_id", F.lit(1).alias("d"))
@@ -260,7 +271,7 @@ def ancestors(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataFrame
     )
 
 
-def descendants(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataFrame:
+def descendants(links: DataFrame) -> DataFrame:
     """(seed, descendant, min_distance, paths) for every parent seed."""
     edges = _partitioned(links, "parent_id")
     first = edges.select(F.col("parent_id").alias("seed_id"), F.col("child_id").alias("descendant_id"), F.lit(1).cast("long").alias("paths"))
@@ -274,7 +285,7 @@ def descendants(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataFra
         )
 
     try:
-        levels = _loop(first, step, max_depth)
+        levels = _loop(first, step)
     finally:
         edges.unpersist()
     out = levels[0].withColumn("d", F.lit(1))
@@ -285,7 +296,7 @@ def descendants(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataFra
     )
 
 
-def vertex_depths(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataFrame:
+def vertex_depths(links: DataFrame) -> DataFrame:
     """(id, root, depth): depth is the most edges on any path up to a root.
 
     Level ``k`` holds the vertices reachable from a root by a path of exactly
@@ -305,7 +316,7 @@ def vertex_depths(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataF
         )
 
     try:
-        levels = _loop(roots, step, max_depth)
+        levels = _loop(roots, step)
     finally:
         edges.unpersist()
     out = levels[0].withColumn("depth", F.lit(0))
@@ -339,11 +350,11 @@ def cascade_graft(links: DataFrame, recorded: DataFrame) -> tuple[DataFrame, Dat
     return merged, out
 
 
-def root_depth_profile(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) -> DataFrame:
+def root_depth_profile(links: DataFrame) -> DataFrame:
     """(root_id, depth, vertices): how many vertices lie at each shortest distance below each root.
 
-    A frontier per root walks down one level per round, keeping only pairs not
-    reached at a smaller depth; the counts are one aggregate over all levels.
+    A frontier per root walks down one level per round; each pair counts at its
+    smallest depth, and the counts are one aggregate over all levels.
     Roots are vertices that are never a child; an isolated root has no rows.
     """
     edges = _partitioned(links, "parent_id")
@@ -361,7 +372,7 @@ def root_depth_profile(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) ->
         )
 
     try:
-        levels = _loop(first, step, max_depth)
+        levels = _loop(first, step)
     finally:
         edges.unpersist()
     out = levels[0].withColumn("d", F.lit(1))
@@ -376,6 +387,7 @@ def root_depth_profile(links: DataFrame, max_depth: int = MAX_CASCADE_DEPTH) ->
 def cascade_growth(links: DataFrame, interactions: DataFrame, posts: DataFrame) -> DataFrame:
     """(root_id, hour, interactions): recorded interactions per cascade and hour since its root.
 
+    Rows equal in post and type are copies of one interaction and count once.
     Every interaction is charged to each root its acting post lies under
     (through the stored edges); the hour counts from the root's creation, so
     roots that are not stored posts (no creation time) are left out. One
@@ -386,7 +398,7 @@ def cascade_growth(links: DataFrame, interactions: DataFrame, posts: DataFrame)
     roots = cascade_vertices(posts, links).where("root").select(F.col("id").alias("root_id"))
     under = up.join(roots, up.ancestor_id == roots.root_id).select(F.col("seed_id").alias("post_id"), "root_id")
     born = posts.select(F.col("post_id").alias("root_id"), F.col("created_at").alias("root_at"))
-    acts = interactions.select("post_id", "created_at")
+    acts = interactions.dropDuplicates(["post_id", "type"]).select("post_id", "created_at")
     hours = F.floor((F.unix_seconds(F.col("created_at")) - F.unix_seconds(F.col("root_at"))) / 3600).cast("int")
     return (
         acts.join(under, "post_id")

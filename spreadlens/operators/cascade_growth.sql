@@ -15,7 +15,7 @@ WITH RECURSIVE e AS (
 SELECT u.root_id,
   floor((epoch(h.created_at) - epoch(p.created_at)) / 3600)::INT AS hour,
   count(*) AS interactions
-FROM stored_history h
+FROM (SELECT post_id, type, any_value(created_at) AS created_at FROM stored_history GROUP BY post_id, type) h
 JOIN under u ON u.post_id = h.post_id
 JOIN stored_posts p ON p.post_id = u.root_id
 GROUP BY u.root_id, hour

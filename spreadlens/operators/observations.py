@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from spreadlens.functions.text import token_count
 from spreadlens.functions.timeparts import parse_status_time
-from spreadlens.settings import QUOTE_LEVELS
 
 _OBS_FIELDS = [
     "id",
@@ -55,6 +54,14 @@ def _base(env: Column) -> Column:
     )
 
 
+def _quote_levels(envelopes: DataFrame) -> int:
+    """Levels of quoted statuses that the envelopes' type holds in full."""
+    status, levels = envelopes.schema["env"].dataType["quoted_status"].dataType, 0
+    while "quoted_status" in status.names:
+        status, levels = status["quoted_status"].dataType, levels + 1
+    return levels
+
+
 def _chain(env: Column, quote_levels: int) -> Column:
     """Array of emitted chain elements, outermost first."""
     rt = env["retweeted_status"].isNotNull()
@@ -86,7 +93,7 @@ def _chain(env: Column, quote_levels: int) -> Column:
     return F.filter(F.array(*elements), lambda e: e["emitted"])
 
 
-def observations(envelopes: DataFrame, quote_levels: int = QUOTE_LEVELS) -> DataFrame:
+def observations(envelopes: DataFrame) -> DataFrame:
     """One row per status observed in each accepted line, with the full status.
 
     Columns: the line key, ``envelope_id``, ``arrival_ms``, ``position``,
@@ -94,7 +101,7 @@ def observations(envelopes: DataFrame, quote_levels: int = QUOTE_LEVELS) -> Data
     the status fields.
     """
     # Innermost status first, so the generator's index is the position.
-    chain = F.reverse(_chain(F.col("env"), quote_levels))
+    chain = F.reverse(_chain(F.col("env"), _quote_levels(envelopes)))
     exploded = envelopes.select(
         "file_name", "line_no", "envelope_id", "arrival_ms", F.posexplode(chain).alias("position", "_e")
     )
@@ -110,9 +117,9 @@ def observations(envelopes: DataFrame, quote_levels: int = QUOTE_LEVELS) -> Data
     )
 
 
-def chain_unnest(envelopes: DataFrame, quote_levels: int = QUOTE_LEVELS) -> DataFrame:
+def chain_unnest(envelopes: DataFrame) -> DataFrame:
     """The observed chain of each accepted line as flat rows."""
-    obs = observations(envelopes, quote_levels)
+    obs = observations(envelopes)
     return obs.select(
         "file_name",
         "line_no",
@@ -256,7 +263,7 @@ def corpus_census(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def origin_resolve(envelopes: DataFrame, stored_posts: DataFrame, quote_levels: int = QUOTE_LEVELS) -> DataFrame:
+def origin_resolve(envelopes: DataFrame, stored_posts: DataFrame) -> DataFrame:
     """The origin behind each envelope and whether it is already stored.
 
     Steps into the retweeted status when present, then follows quoted statuses
@@ -268,14 +275,14 @@ def origin_resolve(envelopes: DataFrame, stored_posts: DataFrame, quote_levels:
     status = _base(env)
     cur = status["id"]
     hops = F.when(env["retweeted_status"].isNotNull(), F.lit(1)).otherwise(F.lit(0))
-    for _ in range(quote_levels + 1):
+    for _ in range(_quote_levels(envelopes) + 1):
         quoted = status["quoted_status"]
         present = quoted.isNotNull()
         cur = F.when(present, quoted["id"]).otherwise(cur)
         hops = hops + F.when(present, 1).otherwise(0)
         status = quoted
     resolved = envelopes.select("file_name", "line_no", "envelope_id", cur.alias("origin_id"), hops.cast("int").alias("hops"))
-    stored_ids = stored_posts.select(F.col("post_id").alias("origin_id")).distinct().withColumn("in_stored", F.lit(True))
+    stored_ids = stored_posts.select(F.col("post_id").alias("origin_id")).withColumn("in_stored", F.lit(True))
     return resolved.join(stored_ids, "origin_id", "left").select(
         "file_name", "line_no", "envelope_id", "origin_id", "hops", F.coalesce("in_stored", F.lit(False)).alias("in_stored")
     )

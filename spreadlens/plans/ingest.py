@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from spreadlens.operators import cascade, folding
 from spreadlens.operators.observations import observations
 from spreadlens.session import cut_lineage, spread, write_table
-from spreadlens.settings import QUOTE_LEVELS
 from spreadlens.sources.capture import capture_clean, raw_load
 
 
@@ -30,15 +29,15 @@ class BatchState:
     retweets: DataFrame
 
 
-def batch_state(lines: DataFrame, quote_levels: int = QUOTE_LEVELS) -> BatchState:
+def batch_state(lines: DataFrame) -> BatchState:
     """Parse and unnest ``lines`` once, then aggregate both states from that pass.
 
     The compact observations and both states are checkpointed: the fold reads
     each state several times, and none of those reads re-parses the input.
     """
     kept = spread(capture_clean(lines))
-    envelopes, rejects = raw_load(kept, quote_levels)
-    obs = observations(envelopes, quote_levels)
+    envelopes, rejects = raw_load(kept)
+    obs = observations(envelopes)
     compact = cut_lineage(folding.compact_observations(obs))
     return BatchState(
         envelopes=envelopes,
@@ -74,19 +73,19 @@ def ingest_view(posts: DataFrame) -> DataFrame:
     return posts.withColumn("user_id", F.col("user.id")).select(*INGEST_COLUMNS)
 
 
-def ingest_posts(lines: DataFrame, quote_levels: int = QUOTE_LEVELS) -> tuple[DataFrame, DataFrame]:
+def ingest_posts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Posts and interactions of a batch of capture lines, without writing anything."""
-    st = batch_state(lines, quote_levels)
+    st = batch_state(lines)
     return folding.fold(st.posts, st.retweets)
 
 
-def capture_ingest(lines: DataFrame, out: str, quote_levels: int = QUOTE_LEVELS) -> dict[str, DataFrame]:
+def capture_ingest(lines: DataFrame, out: str) -> dict[str, DataFrame]:
     """Batch job: capture lines to posts, interactions, rejects, edges and vertices.
 
     Each table is written under ``out`` and returned read back, so later
     steps start from the written files instead of recomputing the lineage.
     """
-    st = batch_state(lines, quote_levels)
+    st = batch_state(lines)
     rejects = write_table(st.rejects, f"{out}/rejects")
     posts_df, interactions_df = folding.fold(st.posts, st.retweets)
     posts = write_table(posts_df, f"{out}/posts")
@@ -110,7 +109,6 @@ def incremental_ingest(
     stored_posts: DataFrame,
     stored_history: DataFrame,
     out: str,
-    quote_levels: int = QUOTE_LEVELS,
 ) -> tuple[DataFrame, DataFrame]:
     """Fold a capture batch into stored posts and interactions; write new snapshots.
 
@@ -118,7 +116,7 @@ def incremental_ingest(
     only read, so they stay intact until the new ones are complete. Replaying
     the same batch onto the result changes nothing.
     """
-    st = batch_state(lines, quote_levels)
+    st = batch_state(lines)
     st.rejects.write.parquet(f"{out}/rejects")
     posts_df, interactions_df = folding.fold(st.posts, st.retweets, stored_posts, stored_history)
     posts = write_table(posts_df, f"{out}/posts")

@@ -99,16 +99,19 @@ def model_training_run(table: DataFrame, out: str, targets: tuple[str, ...] = RE
         classifier = target == SUCCESS
         train, valid, test = parts(target_rows(table, target))
         entries = []
+        key = "area_under_roc" if classifier else "rmse"
         for family in family_of_target(target):
+            path = f"{out}/models/{target}/{family}"
+            if _exists(spark, path):  # saved without a leaderboard
+                model = tr.load(path)
+                entries.append((family, *(_score(model, rows, classifier).get(key) for rows in (valid, test))))
+                continue
             res = tr.train_family(family, train, valid)
             if res.chosen is None:
                 entries.append((family, None, None))
                 continue
-            tr.save(res.chosen.model, f"{out}/models/{target}/{family}")
-            key = "area_under_roc" if classifier else "rmse"
-            v = res.chosen.extra.get(key)
-            t = _score(res.chosen.model, test, classifier).get(key)
-            entries.append((family, v, t))
+            tr.save(res.chosen.model, path)
+            entries.append((family, res.chosen.extra.get(key), _score(res.chosen.model, test, classifier).get(key)))
         best = None
         for i, (_f, v, _t) in enumerate(entries):
             if v is None:
@@ -134,20 +137,20 @@ def read_board(spark, out: str, targets: tuple[str, ...]) -> DataFrame:
 class ModelStore:
     """Saved models, leaderboards and model table of one input folder.
 
-    Kept under ``<checkpoint folder>/spreadlens/model-store-<key of the input
-    folder>`` in versions ``v-<time>-<id>``. Jobs that only need trained models
+    Kept under ``<folder>/model-store-<key of the input folder>``, where ``folder`` is
+    by default the one named in ``spark.checkpoint.dir``, so later sessions find it, in versions ``v-<time>-<id>``. Jobs that only need trained models
     use the latest version (train once, load many times); training makes a new
     version, and nothing already saved is ever replaced or removed.
     """
 
-    def __init__(self, spark, data_key: str, scored: Callable[[], DataFrame]):
+    def __init__(self, spark, data_key: str, scored: Callable[[], DataFrame], folder: str | None = None):
         import hashlib
 
-        from spreadlens.session import checkpoint_root
+        from spreadlens.session import shared_folder
 
         self.spark = spark
         key = hashlib.sha1(data_key.encode()).hexdigest()[:16]
-        self.base = f"{checkpoint_root(spark)}/spreadlens/model-store-{key}"
+        self.base = f"{folder or shared_folder(spark)}/model-store-{key}"
         self._scored = scored
         self._root = None
         self._table = None

@@ -36,6 +36,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that later sessions with the same ``spark.checkpoint.dir`` find again."""
+    own = checkpoint_root(spark)
+    configured = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
+    return f"{(configured or own).rstrip('/')}/spreadlens"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/spreadlens/{job}-{uuid.uuid4().hex[:12]}"

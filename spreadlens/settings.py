@@ -102,12 +102,6 @@ LOOKALIKE_TERM_GAP = 3
 # Number of posts per metric in the rank report.
 RANK_REPORT_TOP = 10
 
-# Default number of quote levels parsed below a status.
-QUOTE_LEVELS = 3
-
-# Hard stop for the cascade loops (depth of the deepest cascade allowed).
-MAX_CASCADE_DEPTH = 1000
-
 
 @dataclass(frozen=True)
 class Grid:

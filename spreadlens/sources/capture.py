@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from spreadlens.functions.timeparts import parse_status_time
 from spreadlens.schemas import envelope_type
-from spreadlens.settings import QUOTE_LEVELS
 
 
 def read_capture_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -70,6 +69,15 @@ def _parsed(lines: DataFrame, quote_levels: int) -> DataFrame:
     return lines.select("file_name", "line_no", "line", F.inline(F.array(F.struct(env.alias("env")))))
 
 
+def quote_levels_in(lines: DataFrame) -> int:
+    """How many levels of quoted statuses a schema needs so that no line's chain is cut.
+
+    The key cannot occur inside a JSON string, where its quotes would be escaped, so a line's
+    count of it is at least the depth of its chain.
+    """
+    return lines.agg(F.max(F.regexp_count("line", F.lit(r'"quoted_status"\s*:\s*\{')))).first()[0] or 1
+
+
 def _reason(env: Column) -> Column:
     """Why a line is rejected, or null when it is accepted.
 
@@ -79,17 +87,20 @@ def _reason(env: Column) -> Column:
     """
     line = F.col("line")
     flagged = env[_CORRUPT].isNotNull()
+    # As an array's only element the line must be one whole object, with nothing after it.
+    alone = F.coalesce(F.size(F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<struct<id: string>>")) == 1, F.lit(False))
     is_object = F.coalesce(F.schema_of_variant(F.try_parse_json(line)).startswith("OBJECT"), F.lit(False))
     return (
         F.when(env.isNull(), F.lit("malformed_json"))
         .when(flagged & ~is_object, F.lit("malformed_json"))
+        .when(~alone, F.lit("malformed_json"))
         .when(env["id"].isNotNull(), F.lit(None).cast("string"))
         .when(F.get_json_object(line, "$.id").isNull(), F.lit("missing_id"))
         .otherwise(F.lit("non_integer_id"))
     )
 
 
-def raw_load(kept: DataFrame, quote_levels: int = QUOTE_LEVELS) -> tuple[DataFrame, DataFrame]:
+def raw_load(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse kept lines into envelopes under a fixed nested schema.
 
     Returns ``(envelopes, rejects)``. An envelope row has the line key, the
@@ -98,7 +109,7 @@ def raw_load(kept: DataFrame, quote_levels: int = QUOTE_LEVELS) -> tuple[DataFra
     Rejects carry ``file_name, line_no, line, reason``; accepted plus rejected
     rows are exactly the kept lines.
     """
-    parsed = _parsed(kept, quote_levels).withColumn("reason", _reason(F.col("env")))
+    parsed = _parsed(kept, quote_levels_in(kept)).withColumn("reason", _reason(F.col("env")))
     accepted = parsed.where(F.col("reason").isNull()).select(
         "file_name",
         "line_no",

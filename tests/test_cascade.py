@@ -126,6 +126,18 @@ def test_graft(spark):
     assert {(r["child_id"], r["parent_id"]): r["link_type"] for r in merged.collect()}[(2, 1)] == "QT"
 
 
-def test_depth_limit_raises(spark):
-    with pytest.raises(RuntimeError):
-        cascade.discussion_frontiers(_links(spark, TREE), max_depth=2)
+def test_a_cycle_is_refused_but_edges_out_of_order_are_not(spark):
+    with pytest.raises(ValueError):
+        cascade.discussion_measures(_links(spark, [(2, 1, "RP"), (3, 2, "RP"), (1, 3, "RP"), (9, 3, "RT")]))
+    rows = cascade.discussion_measures(_links(spark, [(1, 5, "RP"), (7, 1, "RP")])).collect()
+    assert {r["id"]: r["pd"] for r in rows} == {5: 2, 1: 1}
+
+
+def test_an_empty_graph_gives_empty_measures_and_zeros(spark):
+    links = _links(spark, TREE).limit(0)
+    posts = spark.createDataFrame([(1,), (2,)], "post_id long")
+    for walk in (cascade.discussion_measures, cascade.expand_from_roots, cascade.ancestors, cascade.descendants, cascade.vertex_depths, cascade.root_depth_profile):
+        assert walk(links).count() == 0
+    assert {(r["id"], r["md"], r["pd"]) for r in cascade.cascade_attach(posts, links).collect()} == {(1, 0.0, 0), (2, 0.0, 0)}
+    merged, grafted = cascade.cascade_graft(links, _links(spark, [(2, 1, "RP")]))
+    assert merged.count() == 1 and {r["id"] for r in grafted.where("grafted").collect()} == {1, 2}
