@@ -114,6 +114,11 @@ def corpus_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.corpus_census(_envelopes(spark, data_dir))
 
 
+def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted envelopes by kind for each hour of arrival, to watch the stream's load."""
+    return observations.hourly_volume(_envelopes(spark, data_dir))
+
+
 def post_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retweet, quote and reply flags of each accepted envelope."""
     return observations.post_classify(_envelopes(spark, data_dir))
@@ -136,6 +141,11 @@ def cascade_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return cascade.cascade_vertices(_t(spark, data_dir, "stored_posts"), _t(spark, data_dir, "cascade_links"))
 
 
+def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contradictions between the stored posts, interactions and cascade edges."""
+    return cascade.store_audit(*[_t(spark, data_dir, name) for name in ("stored_posts", "stored_history", "cascade_links")])
+
+
 def cascade_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge below every root, once per root."""
     return cascade.expand_from_roots(_t(spark, data_dir, "cascade_links"))
@@ -555,8 +565,9 @@ def kfold_select(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the chosen PD model's predictions on the test part."""
     from spreadlens.models.evaluation import regression_metrics as score
+    from spreadlens.operators.splits import split_random
 
-    return score(_train(spark, data_dir, "linear", "pd_normalized"))
+    return score(split_random(model_scoring_run(spark, data_dir)).where(F.col("split") == "test"))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -583,7 +594,7 @@ def model_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = _store(spark, data_dir)
     board = store.ensure(("pd_normalized",))
-    return modeling.model_scoring_run(store.table(), board, store.models, run_folder(spark, "model_scoring_run"), "pd_normalized")
+    return modeling.model_scoring_run(store.current(), board, store.models, run_folder(spark, "model_scoring_run"), "pd_normalized")
 
 
 def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -657,6 +668,7 @@ REFERENCE_SQL: dict[str, str] = {
     "harmonic_visibility": "operators/harmonic_visibility.sql",
     "hashtag_reach": "operators/hashtag_reach.sql",
     "history_lookup": "operators/history_lookup.sql",
+    "hourly_volume": "operators/hourly_volume.sql",
     "incremental_ingest": "plans/incremental_ingest.sql",
     "interaction_history": "operators/interaction_history.sql",
     "isolated_roots": "operators/isolated_roots.sql",
@@ -687,6 +699,7 @@ REFERENCE_SQL: dict[str, str] = {
     "split_audit": "operators/split_audit.sql",
     "split_random": "operators/split_random.sql",
     "split_stratified": "operators/split_stratified.sql",
+    "store_audit": "operators/store_audit.sql",
     "stream_ingest": "plans/incremental_ingest.sql",
     "success_label": "operators/success_label.sql",
     "table_append": "sources/table_append.sql",

@@ -78,6 +78,30 @@ def cascade_vertices(posts: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def store_audit(posts: DataFrame, interactions: DataFrame, links: DataFrame) -> DataFrame:
+    """(problem, post_id, target_id): where posts, interactions and edges, written apart, contradict each other.
+
+    A target that is not stored is no problem. Joins are on the acting post, which is never a hot key.
+    """
+    pair = ["post_id", "target_id"]
+    recorded = cascade_edges(interactions).toDF(*pair, "recorded")
+    edges = _unique_edges(links).toDF(*pair, "linked")
+    problem = (
+        F.when(F.col("linked").isNull(), "edge_missing")
+        .when(F.col("recorded").isNull(), "interaction_missing")
+        .when(F.col("linked") != F.col("recorded"), "type_differs")
+    )
+    found = recorded.join(edges, pair, "full").select(problem.alias("problem"), *pair).where("problem IS NOT NULL")
+    acts = interactions.where(F.col("type").isin("QT", "RP")).select(*pair, "type").distinct()
+    unknown = acts.join(posts.select("post_id"), "post_id", "left_anti").select(F.lit("post_missing").alias("problem"), *pair).distinct()
+    found = found.unionByName(unknown)
+    for name, target, kind in (("quote_missing", "quote_to", "QT"), ("reply_missing", "reply_to", "RP")):
+        said = posts.where(F.col(target).isNotNull()).select("post_id", F.col(target).alias("target_id")).distinct()
+        missing = said.join(acts.where(F.col("type") == kind), pair, "left_anti")
+        found = found.unionByName(missing.select(F.lit(name).alias("problem"), *pair))
+    return found
+
+
 def isolated_roots(posts: DataFrame, links: DataFrame) -> DataFrame:
     """Stored posts that are neither a child nor a parent of any edge.
 

@@ -263,6 +263,19 @@ def corpus_census(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def hourly_volume(envelopes: DataFrame) -> DataFrame:
+    """Accepted envelopes by kind for each UTC hour in which they arrived; a null hour holds those without a time."""
+    hour = F.timestamp_seconds(F.floor(F.col("arrival_ms") / 3_600_000) * 3600)
+    k = _kind_flags(F.col("env"))
+    return envelopes.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("envelopes"),
+        F.count_if(k["retweet"]).alias("retweets"),
+        F.count_if(k["quote"]).alias("quotes"),
+        F.count_if(k["original"]).alias("originals"),
+        F.count_if(k["reply"]).alias("replies"),
+    )
+
+
 def origin_resolve(envelopes: DataFrame, stored_posts: DataFrame) -> DataFrame:
     """The origin behind each envelope and whether it is already stored.
 

@@ -188,6 +188,12 @@ class ModelStore:
             self._table = tr.persisted(self.spark.read.parquet(f"{root}/model_table"))
         return self._table
 
+    def current(self) -> DataFrame:
+        """Features and regression targets of every post stored now, scaled with the bounds saved at training."""
+        scored = self._scored()
+        rows, _ = features.feature_rows(scored, self.spark.read.parquet(f"{self.root}/feature_bounds"))
+        return rows.join(scored.select("post_id", *REGRESSION_TARGETS), "post_id")
+
     def train(self, targets: tuple[str, ...] = REGRESSION_TARGETS + (SUCCESS,)) -> DataFrame:
         """Train every family for ``targets`` into a new version."""
         self._new_version()
