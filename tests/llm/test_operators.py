@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spreadlens.llm import attention, fingerprints, language_id, quality
 from spreadlens.llm.components import components
 from spreadlens.llm.decontamination import find_contamination
-from spreadlens.llm.language_model import score_texts
+from spreadlens.llm.language_model import PIECE, Spelling, score_texts
 from spreadlens.llm.line_dedup import dedup_lines
 from spreadlens.llm.packing import Places, pack_documents, plan
 from spreadlens.llm.revisits import canonical_url, resolve_revisits
@@ -215,6 +215,11 @@ def test_quality_scores_equal_all_pairs_and_learn(spark):
     assert 0 <= table(spark, [None, ""]).select(quality.quality("text", blank).alias("q")).first().q <= 1
 
 
+def _chances(model, tables, ids, following):
+    p = attention.unpack(model)
+    return attention.log_chances(p, attention.projected(p), tables, ids, following, np.ones(ids.shape, bool))
+
+
 def test_attention_learns_and_scores_each_id_once():
     rng = np.random.default_rng(7)
     counts = rng.integers(1, 90, 2000).astype(float)
@@ -224,16 +229,27 @@ def test_attention_learns_and_scores_each_id_once():
     ids = np.arange(2000)
     model = attention.start() + rng.normal(0, 0.1, attention.SIZE).astype(np.float32)
     context = rng.integers(0, 2000, (1, attention.CONTEXT))
-    chances = [attention.log_chances(attention.unpack(model), tables, context, np.append(context[:, 1:], [[i]], 1))[0, -1] for i in ids]
+    chances = [_chances(model, tables, context, np.append(context[:, 1:], [[i]], 1))[-1] for i in ids]
     assert np.exp(chances).sum() == pytest.approx(1, abs=1e-3)
     texts = [rng.integers(0, 2000, n).astype(np.uint16) for n in (2, 15, 20, 21, 22, 36, 37, 100)]
     together = attention.text_scores(attention.unpack(model), tables, texts)
     assert together == pytest.approx([attention.text_scores(attention.unpack(model), tables, [t])[0] for t in texts], rel=1e-5)
     windows = np.tile(np.resize([3, 500, 9, 1500], attention.CONTEXT + 1).astype(np.uint16), (256, 1))
-    before, after = (attention.log_chances(attention.unpack(m), tables, windows[:1, :-1].astype(int), windows[:1, 1:].astype(int)).mean() for m in (attention.start(), attention.train(attention.start(), tables, windows, epochs=10)))
+    before, after = (_chances(m, tables, windows[:1, :-1].astype(int), windows[:1, 1:].astype(int)).mean() for m in (attention.start(), attention.train(attention.start(), tables, windows, epochs=10)))
     assert after > before
 
 
+def test_remembered_words_leave_the_rest_open():
+    words = {(1, 2): 6, (1, 3): 3, (1, 4, 5): 2, (7,): 9}
+    spelling = Spelling([np.array(w, np.uint16).tobytes() for w in words], [*words.values()], total=30)
+    for begun, following in (((), (1, 7)), ((1,), (2, 3, 4)), ((1, 4), (5,))):
+        pieces = [np.frombuffer(spelling.pieces(np.array([*begun, i], np.uint16).tobytes()), PIECE)[-1] for i in (*following, 9)]
+        assert pieces[-1]["known"] == 0 and len({p["open"] for p in pieces}) == 1
+        assert sum(p["known"] for p in pieces) + pieces[-1]["open"] == pytest.approx(1)
+    unseen = np.frombuffer(spelling.pieces(np.array([1, 9, 2], np.uint16).tobytes()), PIECE)
+    assert unseen["id"].tolist() == [1, 9, 2] and unseen["open"][2] == 1 and unseen["known"][2] == 0
+
+
 def test_base_scores_by_hand(spark):
     docs = spark.createDataFrame([(1, "A b\ta"), (2, "a c"), (3, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") != 2).collect()}
