@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from spreadlens.llm import attention, fingerprints, language_id, quality
 from spreadlens.llm.components import components
 from spreadlens.llm.decontamination import find_contamination
-from spreadlens.llm.language_model import PIECE, Spelling, score_texts
+from spreadlens.llm.language_model import PIECE, Spelling, _gather, score_texts, subwords_of
 from spreadlens.llm.line_dedup import dedup_lines
 from spreadlens.llm.packing import Places, pack_documents, plan
 from spreadlens.llm.revisits import canonical_url, resolve_revisits
 from spreadlens.llm.simhash import near_duplicates, near_links, within
 from spreadlens.llm.substring_dedup import COVER, PERIOD, dedup_passages
+from spreadlens.llm.subwords import read_vocabulary
 
 SCHEMA = "doc_id long, text string, row string, hash int"
 
@@ -239,6 +240,32 @@ def test_attention_learns_and_scores_each_id_once():
     assert after > before
 
 
+def test_the_model_learns_from_every_id_of_every_text(spark, texts):
+    vocabulary = read_vocabulary(None)
+    subwords = subwords_of(vocabulary)
+    whole = [subwords.text((t or "").encode().lower().split()).tolist() for t in texts]
+    kept = [np.frombuffer(r.ids, np.uint16) for r in _gather(table(spark, texts).select("text"), vocabulary).where("kind = 'text'").collect()]
+    assert sorted(x.tolist() for x in kept) == sorted(whole)
+    follows = Counter(pair for x in whole for pair in zip(x, x[1:]))
+    windows, sizes = attention.windows_of(kept)
+    assert Counter((a, b) for w, n in zip(windows.tolist(), sizes) for a, b in zip(w[:n], w[1:])) == follows
+    classes = np.arange(len(subwords.closing)) % attention.CLASSES
+    pairs = attention.class_pairs(classes, kept)
+    by_class = Counter()
+    for (a, b), n in follows.items():
+        by_class[int(classes[a]) * attention.CLASSES + int(classes[b])] += n
+    assert {int(i): int(pairs[i]) for i in np.flatnonzero(pairs)} == by_class
+
+
+def test_filling_after_a_text_is_not_learned():
+    rng = np.random.default_rng(8)
+    tables = attention.Tables.of(np.arange(900), np.ones(900), np.ones((attention.CLASSES,) * 2))
+    windows, sizes = rng.integers(0, 900, (64, attention.CONTEXT + 1)).astype(np.uint16), rng.integers(1, attention.CONTEXT, 64)
+    other = np.where(np.arange(attention.CONTEXT + 1) <= sizes[:, None], windows, 7).astype(np.uint16)
+    learned = [attention.train(attention.start(), tables, w, sizes, epochs=3) for w in (windows, other)]
+    assert learned[0] == pytest.approx(learned[1], abs=1e-4) and not np.allclose(learned[0], attention.start())
+
+
 def test_remembered_words_leave_the_rest_open():
     words = {(1, 2): 6, (1, 3): 3, (1, 4, 5): 2, (7,): 9}
     spelling = Spelling([np.array(w, np.uint16).tobytes() for w in words], [*words.values()], total=30)
