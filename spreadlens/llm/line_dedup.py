@@ -1,6 +1,6 @@
 """Remove lines that repeat an earlier line of the corpus, up to one edited word.
 
-Lines are compared as lower-cased words. Two lines within one inserted, deleted or
+Lines are compared as lower-cased words, and of equal lines the first stays. Two lines within one inserted, deleted or
 replaced word agree on one whole half, so only lines that share a half with another
 line go on. Each of those emits its deletion neighbourhood, the line without each of
 its words, as hashed keys; lines that meet on a key are verified word by word, and every
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spreadlens.session import cut_lineage
 
-#: Shorter lines are headings, list marks or closings, and always stay.
+#: In shorter lines one word makes another heading, list mark or closing, so they go only if all words are equal.
 MIN_WORDS = 5
 
 
@@ -88,7 +88,8 @@ def dedup_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", min_wo
     """``docs`` without the lines that repeat an earlier one; ``removed`` names a column for their number.
 
     The earliest line, by document id and place, stays; a line goes if any earlier line of the
-    input equals it or is one word away. Lines of fewer than ``min_words`` words stay. A document
+    input equals it or is one word away. Lines of fewer than ``min_words`` words
+    go only if they equal an earlier one, and blank lines stay. A document
     that loses all its lines keeps an empty text, and a null text stays null. Rows that are equal
     in id and text count as one document and keep the same lines.
     """
@@ -96,11 +97,11 @@ def dedup_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", min_wo
     texts = docs.select(F.xxhash64(doc, text).alias("row"), F.col(doc).alias("doc"), F.col(text).alias("text"))
     lines = texts.select("doc", "row", F.posexplode(F.split("text", "\n")).alias("at", "line")).select("doc", "row", "at", _words(F.col("line")).alias("words"))
     lines = cut_lineage(
-        lines.where(F.size("words") >= min_words)
-        .select(F.struct("doc", "row", "at").alias("place"), F.xxhash64("words").alias("hash"), _halves(F.col("words")).alias("halves"))
+        lines.where(F.col("words")[0] != "")
+        .select(F.struct("doc", "row", "at").alias("place"), F.xxhash64("words").alias("hash"), F.when(F.size("words") >= min_words, _halves(F.col("words"))).alias("halves"))
     )
     firsts = cut_lineage(lines.groupBy("hash").agg(F.min("place").alias("first"), F.first("halves").alias("halves")))
-    edited = _edited(firsts, texts.select("row", "text")).withColumn("edited", F.lit(True))
+    edited = _edited(firsts.where("halves is not null"), texts.select("row", "text")).withColumn("edited", F.lit(True))
     stays = cut_lineage(firsts.join(edited, "hash", "left").select("hash", F.when(F.col("edited").isNull(), F.col("first")).alias("first")))
     gone = lines.join(stays, "hash").where(~F.col("place").eqNullSafe(F.col("first")))
     gone = gone.groupBy("place.row").agg(F.collect_set("place.at").alias("gone"))

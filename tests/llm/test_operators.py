@@ -43,12 +43,18 @@ def test_lines_one_edit_apart_go_and_the_first_stays(spark):
     rows = ["a b c d e f\nhead\nx y z w v u", "A b  c d e f\nx y z Q v u\nnew line of six words here", "new line of words here\nb a c d e f\nhead", None, "", "a b c d e f g"]
     got = {r.doc_id: (r.text, r.n) for r in dedup_lines(table(spark, rows), removed="n").collect()}
     assert got == {
-        0: (rows[0], 0), 1: ("new line of six words here", 2), 2: ("b a c d e f\nhead", 1), 3: (None, 0), 4: ("", 0), 5: ("", 1),
+        0: (rows[0], 0), 1: ("new line of six words here", 2), 2: ("b a c d e f", 2), 3: (None, 0), 4: ("", 0), 5: ("", 1),
     }
     assert dedup_lines(table(spark, rows).limit(0)).count() == 0
     assert dedup_lines(table(spark, rows)).columns == ["doc_id", "text", "row", "hash"]
 
 
+def test_short_lines_go_only_as_exact_repeats(spark):
+    rows = ["All rights reserved.\n\nhome", "all  rights reserved. \n\n \nall rights", "home\nHome page\nhome", "one two three four five\none two three four"]
+    got = {r.doc_id: (r.text, r.n) for r in dedup_lines(table(spark, rows), removed="n").collect()}
+    assert got == {0: (rows[0], 0), 1: ("\n \nall rights", 1), 2: ("Home page", 2), 3: (rows[3], 0)}
+
+
 def test_passages_match_a_count_of_all_windows(spark, texts):
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
     split = [(t or "").encode().split() for t in texts]
