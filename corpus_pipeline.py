@@ -22,9 +22,15 @@ def _free(docs: DataFrame, name: str) -> str:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; where it was missing, ``lang`` gets it."""
+    """Documents whose language can be told; where it was missing, ``lang`` gets it.
+
+    If no document names its language, there is none to learn: all texts with a letter stay, without a ``lang``.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = _free(docs, "found")
-    named = docs.withColumn(found, language("text", train(docs))).where(F.col(found)["lang"] != UNKNOWN)
+    named = docs.withColumn(found, language("text", model)).where(F.col(found)["lang"] != UNKNOWN)
     return named.withColumn("lang", F.coalesce("lang", F.col(found)["lang"])).drop(found)
 
 
