@@ -40,10 +40,16 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    groups = near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of every group of near-duplicates: that with the smallest id, or any if none has an id.
+
+    Rows are told apart by a key of their own, as ids can be missing or repeated.
+    """
+    key = _free(docs, "row")
+    keyed = cut_lineage(docs.withColumn(key, F.monotonically_increasing_id()))
+    groups = near_duplicates(keyed, doc=key).select(F.col("doc_id").alias(key), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(key).alias("key"))
+    first = keyed.select(key, order.alias("place")).join(groups, key).groupBy("component_id").agg(F.min("place").alias("place"))
+    return keyed.join(first.select(F.col("place.key").alias(key)), key, "left_semi").select(docs.columns)
 
 
 def unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

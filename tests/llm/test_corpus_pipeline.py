@@ -1,9 +1,17 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
-from corpus_pipeline import known_language
+from corpus_pipeline import distinct_documents, known_language
 
 
 def test_unlabelled_documents_stay_if_they_have_letters(spark):
     rows = [(1, "some plain words", None), (2, "漢字", None), (3, "12 -- !", None), (4, "", None), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(map(tuple, known_language(spark, docs, "").collect())) == rows[:2]
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = ("".join(f"{name}{i} " for i in range(30)) for name in "abcd")
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, c), (7, d), (3, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, distinct_documents(spark, docs, "").collect()), key=lambda r: r[1])
+    assert got == [(None, a), (None, b), (7, c), (3, d)]
