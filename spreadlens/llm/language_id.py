@@ -8,6 +8,7 @@ document's language is the one that holds the largest share of its words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from uuid import uuid4
 from zlib import crc32
@@ -18,14 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from spreadlens.llm.samples import balanced_sample, remainder
+from spreadlens.llm.samples import balanced_sample, remainder, within_bytes
 
 UNKNOWN = "und"
 BUCKETS = 1 << 17
 #: Documents of each language that the model is fitted on.
 SAMPLE = 300
-#: Words that are labelled at once.
-WORDS_AT_ONCE = 400_000
+#: Texts that are split at once, and words that are labelled at once.
+TEXTS_AT_ONCE, WORDS_AT_ONCE = 500, 400_000
 RESULT = "struct<lang: string, score: double, shares: map<string, double>>"
 
 
@@ -106,7 +107,7 @@ def fit(texts: list[str], labels: list[str], length: int = 48, epochs: int = 3,
 class Labeller:
     """Applies a model to texts; remembers the scores of words it has met."""
 
-    def __init__(self, model: Model, remember: int = 500_000):
+    def __init__(self, model: Model, remember: int = 300_000):
         self.model, self.move, self.remember = model, np.exp(model.moves).astype(np.float32), remember
         self.known: dict[str, int] = {}
         self.scores: list[np.ndarray] = []
@@ -181,7 +182,7 @@ def _labeller(name: str, model: Model) -> Labeller:
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", each: int = SAMPLE) -> Model:
     """A model from a bounded sample of ``docs``: about ``each`` whole texts of every non-null language."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    got = sorted(balanced_sample(rows, "lang", "key", each).select("text", "lang").toLocalIterator())
+    got = sorted(within_bytes(balanced_sample(rows, "lang", "key", each).select("text", "lang")))
     return fit([r[0] for r in got], [r[1] for r in got])
 
 
@@ -193,9 +194,15 @@ def language(text: str | Column, model: Model) -> Column:
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("shares", pa.map_(pa.string(), pa.float64()))])
     name = uuid4().hex
 
+    def shares(texts: pa.Array) -> Iterator[np.ndarray]:
+        labeller = _labeller(name, model)
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            some = [t or "" for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist()]
+            yield from labeller.shares(some) if model.languages else np.zeros((len(some), 0))
+
     def of(texts: pa.Array) -> pa.Array:
-        labeller, out = _labeller(name, model), []
-        for row in labeller.shares([t or "" for t in texts.to_pylist()]) if model.languages else np.zeros((len(texts), 0)):
+        out = []
+        for row in shares(texts):
             if not row.sum():
                 out.append({"lang": UNKNOWN, "score": 0.0, "shares": []})
                 continue

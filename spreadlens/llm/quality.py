@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from spreadlens.llm.remembered import Remembered
-from spreadlens.llm.samples import balanced_sample, remainder
+from spreadlens.llm.samples import labelled_texts, remainder
 
 BUCKETS, FACTORS = 1 << 15, 6
 #: Labelled documents of each class that the model is fitted on.
@@ -113,9 +113,7 @@ def fit(texts: list[str], labels: list[int], epochs: int = 12, rate: float = 0.1
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", each: int = SAMPLE) -> Model:
     """A model from a bounded sample: about ``each`` whole texts of each label 0 and 1."""
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    marked = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).distinct()
-    got = sorted((r[0] or "", r[1]) for r in rows.join(balanced_sample(marked, "label", "key", each), "key").select("text", "label").toLocalIterator())
+    got = sorted(labelled_texts(docs, labels, key, text, label, each))
     return fit([r[0] for r in got], [r[1] for r in got])
 
 
