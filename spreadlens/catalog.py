@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlens.operators import cascade, folding, metrics, observations, ranking
+from spreadlens.operators import accounts, agreement, bursts, cascade, folding, metrics, observations, ranking
 from spreadlens.plans import ingest as ingest_plan
 from spreadlens.session import run_folder
 from spreadlens.sources import capture, tables
@@ -119,6 +119,11 @@ def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.hourly_volume(_envelopes(spark, data_dir))
 
 
+def volume_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted envelopes by language, kind and part of day, with all subtotals."""
+    return observations.volume_breakdown(_envelopes(spark, data_dir))
+
+
 def post_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retweet, quote and reply flags of each accepted envelope."""
     return observations.post_classify(_envelopes(spark, data_dir))
@@ -214,6 +219,51 @@ def cascade_half_life(spark: SparkSession, data_dir: str) -> DataFrame:
     return cascade.cascade_half_life(cascade_growth(spark, data_dir))
 
 
+def cascade_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cascade: its best three hours in a row and its steepest rise from one hour to the next."""
+    return cascade.cascade_momentum(_t(spark, data_dir, "cascade_links"), _t(spark, data_dir, "stored_history"))
+
+
+def deletion_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the statuses that delete notices name from captured lines and stored tables; count what went."""
+    from spreadlens.plans.deletions import deletion_purge as job
+
+    names = ("capture_lines", "stored_posts", "stored_history", "cascade_links")
+    return job(*[_t(spark, data_dir, name) for name in names], run_folder(spark, "deletion_purge"))
+
+
+# ---------------------------------------------------------------- accounts
+
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts ranked by influence, where being spread by influential accounts counts more."""
+    return accounts.account_influence(_t(spark, data_dir, "stored_history"), _posts(spark, data_dir))
+
+
+def spreader_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The follower count of each spreader, as last seen when it acted."""
+    seen = accounts.follower_sightings(_posts(spark, data_dir), chain_unnest(spark, data_dir))
+    return accounts.spreader_followers(_t(spark, data_dir, "stored_history"), seen)
+
+
+def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of accounts that repeatedly retweet the same posts within a minute of each other."""
+    return accounts.coordinated_accounts(_t(spark, data_dir, "stored_history"))
+
+
+def activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of interactions around each post without a half-hour break, read as a stream."""
+    from spreadlens.streaming.activity import stream_bursts
+
+    return stream_bursts(spark, f"{data_dir.rstrip('/')}/stored_history.parquet", run_folder(spark, "activity_bursts"))
+
+
+def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured statuses per hashtag in every sliding hour, read as a stream."""
+    from spreadlens.streaming.activity import trending_hashtags as job
+
+    return job(spark, f"{data_dir.rstrip('/')}/capture_lines.parquet", run_folder(spark, "trending_hashtags"))
+
+
 # ---------------------------------------------------------------- scoring and reports
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,6 +309,12 @@ def scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metric_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank correlation of each pair of success metrics over all stored posts."""
+    scored = metrics.scored_metrics(_posts(spark, data_dir), cascade.discussion_measures(_t(spark, data_dir, "cascade_links")))
+    return agreement.rank_agreement(scored, ("rs", "rsa", "visibility_value", "md", "pd"))
+
+
 def top_k_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best stored posts by AVG_M."""
     return ranking.top_k(_scored(spark, data_dir), "avg_m", 20)

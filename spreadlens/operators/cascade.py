@@ -454,3 +454,28 @@ def cascade_half_life(growth: DataFrame) -> DataFrame:
         .groupBy("root_id")
         .agg(F.first("total").alias("interactions"), F.min("hour").alias("half_life_hour"))
     )
+
+
+def cascade_momentum(links: DataFrame, interactions: DataFrame) -> DataFrame:
+    """(root_id, statuses, peak_hour, peak_statuses, rise_hour, rise): when each cascade ran fastest.
+
+    Every status below a root counts once, in the UTC hour of its first recorded interaction; hours
+    without one count as 0. The peak is the hour that holds most statuses together with the two
+    hours before, the rise the one that exceeds the hour before by most; the earliest wins ties. A
+    window only ever orders the hours of one cascade, which its statuses are summed up to first.
+    """
+    from pyspark.sql import Window
+
+    hour = F.floor(F.unix_seconds(F.min("created_at")) / 3600)
+    born = interactions.where("created_at is not null").groupBy(F.col("post_id").alias("child_id")).agg(hour.alias("hour"))
+    below = cut_lineage(expand_from_roots(links).select("root_id", "child_id").distinct())
+    hours = below.join(born, "child_id").groupBy("root_id", "hour").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("root_id").orderBy("hour")
+    three = F.sum("n").over(order.rangeBetween(-2, 0))
+    rise = F.col("n") - F.coalesce(F.sum("n").over(order.rangeBetween(-1, -1)), F.lit(0))
+    best = hours.select("root_id", "n", F.struct(three.alias("n"), (-F.col("hour")).alias("hour")).alias("peak"), F.struct(rise.alias("n"), (-F.col("hour")).alias("hour")).alias("rise"))
+    found = best.groupBy("root_id").agg(F.sum("n").alias("statuses"), F.max("peak").alias("peak"), F.max("rise").alias("rise"))
+    return found.select(
+        "root_id", "statuses", F.timestamp_seconds(F.col("peak.hour") * -3600).alias("peak_hour"), F.col("peak.n").alias("peak_statuses"),
+        F.timestamp_seconds(F.col("rise.hour") * -3600).alias("rise_hour"), F.col("rise.n").alias("rise"),
+    )

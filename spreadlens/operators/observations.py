@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlens.functions.text import token_count
-from spreadlens.functions.timeparts import parse_status_time
+from spreadlens.functions.timeparts import daypart_flag, parse_status_time
+from spreadlens.settings import DAYPARTS
 
 _OBS_FIELDS = [
     "id",
@@ -276,6 +277,21 @@ def hourly_volume(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def volume_breakdown(envelopes: DataFrame) -> DataFrame:
+    """Accepted envelopes by language, kind and part of day, with all subtotals and the grand total.
+
+    ``by_lang``, ``by_kind`` and ``by_daypart`` tell which of the three a row keeps apart: a null
+    language is an unknown one where ``by_lang`` is true, and all languages where it is false.
+    An envelope has the first kind that it meets of retweet, quote and reply, else it is an original.
+    """
+    k = _kind_flags(F.col("env"))
+    kind = F.when(k["retweet"], "retweet").when(k["quote"], "quote").when(k["reply"], "reply").otherwise("original")
+    part = F.coalesce(*[F.when(daypart_flag(F.col("created_at"), p) == 1, F.lit(p)) for p in DAYPARTS])
+    rows = envelopes.select(F.col("env.lang").alias("lang"), kind.alias("kind"), part.alias("daypart"))
+    kept = [(F.grouping(c) == 0).alias(f"by_{c}") for c in rows.columns]
+    return rows.cube(*rows.columns).agg(*kept, F.count("*").alias("envelopes")).select("by_lang", "by_kind", "by_daypart", *rows.columns, "envelopes")
+
+
 def origin_resolve(envelopes: DataFrame, stored_posts: DataFrame) -> DataFrame:
     """The origin behind each envelope and whether it is already stored.
 

@@ -31,9 +31,9 @@ def read_capture_folder(spark: SparkSession, path: str) -> DataFrame:
     return raw.select("file_name", F.row_number().over(w).cast("long").alias("line_no"), "line")
 
 
-def capture_clean(lines: DataFrame) -> DataFrame:
-    """Keep lines whose first character is ``{``; nothing is trimmed or parsed."""
-    return lines.where(F.startswith(F.col("line"), F.lit("{"))).select("file_name", "line_no", "line")
+def capture_clean(lines: DataFrame, *others: str) -> DataFrame:
+    """Keep lines whose first character is ``{``, with any ``others`` of their columns; nothing is trimmed or parsed."""
+    return lines.where(F.startswith(F.col("line"), F.lit("{"))).select("file_name", "line_no", "line", *others)
 
 
 def write_capture_text(kept: DataFrame, path: str) -> None:
@@ -69,13 +69,20 @@ def _parsed(lines: DataFrame, quote_levels: int) -> DataFrame:
     return lines.select("file_name", "line_no", "line", F.inline(F.array(F.struct(env.alias("env")))))
 
 
+#: Quotes in a line up to which it isn't worth a look whether the line is whole.
+USUAL_LEVELS = 2
+
+
 def quote_levels_in(lines: DataFrame) -> int:
     """How many levels of quoted statuses a schema needs so that no line's chain is cut.
 
     The key cannot occur inside a JSON string, where its quotes would be escaped, so a line's
-    count of it is at least the depth of its chain.
+    count of it is at least the depth of its chain. Lines that aren't one whole JSON object with
+    an id are rejected later, so however many such keys a broken line has, they don't count.
     """
-    return lines.agg(F.max(F.regexp_count("line", F.lit(r'"quoted_status"\s*:\s*\{')))).first()[0] or 1
+    count = F.regexp_count("line", F.lit(r'"quoted_status"\s*:\s*\{'))
+    whole = F.try_variant_get(F.try_parse_json("line"), "$.id", "long").isNotNull()
+    return lines.agg(F.max(F.when(count <= USUAL_LEVELS, count).when(whole, count))).first()[0] or 1
 
 
 def _reason(env: Column) -> Column:
