@@ -315,6 +315,27 @@ def metric_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.rank_agreement(scored, ("rs", "rsa", "visibility_value", "md", "pd"))
 
 
+def refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the capture lines into the stored tables and score every post afresh."""
+    from spreadlens.plans.scoring import refresh_run as job
+
+    names = ("capture_lines", "stored_posts", "stored_history", "cascade_links")
+    return job(*[_t(spark, data_dir, name) for name in names], run_folder(spark, "refresh_run"))
+
+
+def word_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word: the stored posts that use it, how many of them succeed, and their mean AVG_M."""
+    scored = _scored(spark, data_dir)
+    return metrics.word_success(scored, metrics.success_label(scored))
+
+
+def hashtag_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of accounts that spread each hashtag, per day and overall."""
+    from spreadlens.plans.audience import hashtag_audience as job
+
+    return job(_t(spark, data_dir, "capture_lines"), _posts(spark, data_dir), _t(spark, data_dir, "stored_history"), run_folder(spark, "hashtag_audience"))
+
+
 def top_k_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best stored posts by AVG_M."""
     return ranking.top_k(_scored(spark, data_dir), "avg_m", 20)
@@ -653,6 +674,14 @@ def model_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.model_scoring_run(store.current(), board, store.models, run_folder(spark, "model_scoring_run"), "pd_normalized")
 
 
+def new_post_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict normalized PD for newly captured posts with the model saved for the stored ones."""
+    from spreadlens.plans import modeling
+
+    lines = _t(spark, data_dir, "capture_lines")
+    return modeling.forecast_new_posts(_store(spark, data_dir), lines, _posts(spark, data_dir), run_folder(spark, "new_post_forecast"))
+
+
 def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation scores of each family's kept model per target; best per metric."""
     from spreadlens.plans import modeling

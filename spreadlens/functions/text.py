@@ -39,12 +39,16 @@ def token_count(text: Column) -> Column:
     return F.size(tokens(text)).cast("int")
 
 
-def term_count(text: Column, is_reply: Column) -> Column:
-    """Words of ``text`` without links and, for replies, without leading mentions."""
+def terms(text: Column, is_reply: Column) -> Column:
+    """The words of ``text`` without links and, for replies, without leading mentions."""
     toks = tokens(text)
     # Index (1-based) of the first token not starting with "@"; 0 when there is none.
     first_plain = F.array_position(F.transform(toks, lambda t: t.startswith("@")), F.lit(False))
     skip = F.when(is_reply, F.when(first_plain == 0, F.size(toks)).otherwise(first_plain - 1)).otherwise(0)
     kept = F.slice(toks, skip + 1, F.greatest(F.size(toks) - skip, F.lit(0)))
-    words = F.filter(kept, lambda t: ~(t.startswith("http://") | t.startswith("https://")))
-    return F.when(text.isNull(), F.lit(None)).otherwise(F.size(words)).cast("int")
+    return F.filter(kept, lambda t: ~(t.startswith("http://") | t.startswith("https://")))
+
+
+def term_count(text: Column, is_reply: Column) -> Column:
+    """Number of :func:`terms`; null for a null text."""
+    return F.when(text.isNull(), F.lit(None)).otherwise(F.size(terms(text, is_reply))).cast("int")

@@ -33,7 +33,7 @@ def utc_minute_of_day(ts: Column) -> Column:
     return F.floor(F.pmod(_seconds(ts), F.lit(86400)) / 60).cast("int")
 
 
-def _utc_date(ts: Column) -> Column:
+def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(_seconds(ts) / 86400).cast("int"))
 
 
@@ -43,11 +43,11 @@ def utc_weekday(ts: Column) -> Column:
 
 
 def utc_month(ts: Column) -> Column:
-    return F.month(_utc_date(ts))
+    return F.month(utc_date(ts))
 
 
 def utc_day_of_year(ts: Column) -> Column:
-    return F.dayofyear(_utc_date(ts))
+    return F.dayofyear(utc_date(ts))
 
 
 def daypart_flag(ts: Column, part: str) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -20,10 +21,11 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlens.models.evaluation import classification_metrics, regression_metrics
+from spreadlens.session import child_folders, path_exists
 from spreadlens.settings import (
     FEATURE_COLUMNS,
     FOREST_GRID,
@@ -223,11 +225,25 @@ def predictions(model: PipelineModel, rows: DataFrame, classifier: bool) -> Data
 
 
 def save(model: PipelineModel, path: str) -> None:
-    model.write().save(path)
+    """Save ``model`` in a folder of its own under ``path``, and then mark it as whole."""
+    folder = f"{path}/{uuid.uuid4().hex}"
+    model.write().save(f"{folder}/model")
+    SparkSession.active().range(0).write.parquet(f"{folder}/whole")
+
+
+def saved(path: str) -> str | None:
+    """The folder of a model that was saved whole under ``path``, if any; one whose saving was stopped doesn't count."""
+    spark = SparkSession.active()
+    whole = [f for f in child_folders(spark, path) if path_exists(spark, f"{path}/{f}/whole/_SUCCESS")]
+    return f"{path}/{whole[0]}/model" if whole else None
 
 
 def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The model saved under ``path``."""
+    found = saved(path)
+    if found is None:
+        raise FileNotFoundError(f"no whole model under {path}")
+    return PipelineModel.load(found)
 
 
 # ---------------------------------------------------------------- k-fold search

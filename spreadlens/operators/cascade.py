@@ -8,17 +8,15 @@ checkpointed so a lost executor recomputes one round only. The only value
 that reaches the driver is whether the frontier is empty. Cascades may have any
 depth; edges that form a cycle, which would never end, are refused first.
 
-Edges are hash-partitioned once on the join key and persisted for the
-duration of a loop, so every round shuffles only the (shrinking) frontier;
-adaptive execution broadcasts small frontiers and splits skewed partitions at
-run time. Frontiers are written as Parquet under the checkpoint folder.
+Edges and frontiers are written as Parquet under the checkpoint folder, so each
+round's join has a shuffle right below both sides: adaptive execution then
+broadcasts small frontiers and splits the partition of a viral parent at run time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -142,16 +140,14 @@ def refuse_cycles(links: DataFrame) -> None:
             raise ValueError("the edges form a cycle")
 
 
-def _partitioned(links: DataFrame, key: str) -> DataFrame:
-    """Unique weighted edges hash-partitioned on ``key`` and kept in memory / disk.
+def _weighted(links: DataFrame) -> DataFrame:
+    """Unique weighted edges without a cycle, written once.
 
-    Every round joins on ``key``, so the edges are shuffled once; a lost
-    block is rebuilt from the edge table with one shuffle.
+    As they are read from files in every round, both sides of a round's join are shuffled right
+    below it, and adaptive execution can split the edges of a viral parent over several tasks.
     """
     refuse_cycles(links)
-    edges = _unique_edges(links).withColumn("w", edge_weight(F.col("link_type")))
-    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return edges.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
+    return cut_lineage(_unique_edges(links).withColumn("w", edge_weight(F.col("link_type"))))
 
 
 def discussion_frontiers(links: DataFrame) -> list[DataFrame]:
@@ -162,7 +158,7 @@ def discussion_frontiers(links: DataFrame) -> list[DataFrame]:
     counts them. ``F_1`` groups the edges by parent; ``F_{d+1}`` joins ``F_d``
     to the edges on the child and sums by parent.
     """
-    edges = _partitioned(links, "child_id")
+    edges = _weighted(links)
     first = edges.groupBy("parent_id").agg(F.sum("w").alias("ws"), F.count(F.lit(1)).alias("n"))
     first = first.withColumnRenamed("parent_id", "id")
 
@@ -175,10 +171,7 @@ def discussion_frontiers(links: DataFrame) -> list[DataFrame]:
             .withColumnRenamed("parent_id", "id")
         )
 
-    try:
-        return _loop(first, step)
-    finally:
-        edges.unpersist()
+    return _loop(first, step)
 
 
 def discussion_measures(links: DataFrame) -> DataFrame:
@@ -232,7 +225,7 @@ def cascade_attach(posts: DataFrame, links: DataFrame, measures: DataFrame | Non
 
 def expand_from_roots(links: DataFrame) -> DataFrame:
     """Every edge reachable below every root, once per root."""
-    edges = _partitioned(links, "parent_id")
+    edges = _weighted(links)
     children = edges.select("child_id").distinct()
     roots = edges.select(F.col("parent_id").alias("node")).distinct().join(
         children.withColumnRenamed("child_id", "node"), "node", "left_anti"
@@ -250,10 +243,7 @@ def expand_from_roots(links: DataFrame) -> DataFrame:
         reach = frontier.select("root_id", F.col("child_id").alias("node")).distinct()
         return below(reach).dropDuplicates(["root_id", "child_id", "parent_id"])
 
-    try:
-        levels = _loop(first, step)
-    finally:
-        edges.unpersist()
+    levels = _loop(first, step)
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
@@ -266,7 +256,7 @@ def ancestors(links: DataFrame) -> DataFrame:
     Only rows whose current ancestor itself has a parent are carried to the
     next round, so the hot root of a big cascade never enters a join key.
     """
-    edges = _partitioned(links, "child_id")
+    edges = _weighted(links)
     has_parent = edges.select(F.col("child_id").alias("parent_id")).distinct().withColumn("up", F.lit(True))
     edges_up = cut_lineage(
         edges.join(has_parent, "parent_id", "left").select(
@@ -283,10 +273,7 @@ def ancestors(links: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    try:
-        levels = _loop(first, step)
-    finally:
-        edges.unpersist()
+    levels = _loop(first, step)
     out = levels[0].select("seed_id", "ancestor_id", F.lit(1).alias("d"))
     for d, lv in enumerate(levels[1:], start=2):
         out = out.unionByName(lv.select("seed_id", "ancestor_id", F.lit(d).alias("d")))
@@ -297,7 +284,7 @@ def ancestors(links: DataFrame) -> DataFrame:
 
 def descendants(links: DataFrame) -> DataFrame:
     """(seed, descendant, min_distance, paths) for every parent seed."""
-    edges = _partitioned(links, "parent_id")
+    edges = _weighted(links)
     first = edges.select(F.col("parent_id").alias("seed_id"), F.col("child_id").alias("descendant_id"), F.lit(1).cast("long").alias("paths"))
 
     def step(frontier: DataFrame, _d: int) -> DataFrame:
@@ -308,10 +295,7 @@ def descendants(links: DataFrame) -> DataFrame:
             .agg(F.sum("paths").alias("paths"))
         )
 
-    try:
-        levels = _loop(first, step)
-    finally:
-        edges.unpersist()
+    levels = _loop(first, step)
     out = levels[0].withColumn("d", F.lit(1))
     for d, lv in enumerate(levels[1:], start=2):
         out = out.unionByName(lv.withColumn("d", F.lit(d)))
@@ -326,7 +310,7 @@ def vertex_depths(links: DataFrame) -> DataFrame:
     Level ``k`` holds the vertices reachable from a root by a path of exactly
     ``k`` edges; a vertex's depth is the last level it appears in.
     """
-    edges = _partitioned(links, "parent_id")
+    edges = _weighted(links)
     children = edges.select(F.col("child_id").alias("id")).distinct()
     parents = edges.select(F.col("parent_id").alias("id")).distinct()
     roots = parents.join(children, "id", "left_anti")
@@ -339,10 +323,7 @@ def vertex_depths(links: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    try:
-        levels = _loop(roots, step)
-    finally:
-        edges.unpersist()
+    levels = _loop(roots, step)
     out = levels[0].withColumn("depth", F.lit(0))
     for d, lv in enumerate(levels[1:], start=1):
         out = out.unionByName(lv.withColumn("depth", F.lit(d)))
@@ -381,7 +362,7 @@ def root_depth_profile(links: DataFrame) -> DataFrame:
     smallest depth, and the counts are one aggregate over all levels.
     Roots are vertices that are never a child; an isolated root has no rows.
     """
-    edges = _partitioned(links, "parent_id")
+    edges = _weighted(links)
     children = edges.select(F.col("child_id").alias("node")).distinct()
     roots = edges.select(F.col("parent_id").alias("node")).distinct().join(children, "node", "left_anti")
     first = roots.select(F.col("node").alias("root_id"), "node").join(
@@ -395,10 +376,7 @@ def root_depth_profile(links: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    try:
-        levels = _loop(first, step)
-    finally:
-        edges.unpersist()
+    levels = _loop(first, step)
     out = levels[0].withColumn("d", F.lit(1))
     for d, lv in enumerate(levels[1:], start=2):
         out = out.unionByName(lv.withColumn("d", F.lit(d)))
@@ -414,22 +392,15 @@ def cascade_growth(links: DataFrame, interactions: DataFrame, posts: DataFrame)
     Rows equal in post and type are copies of one interaction and count once.
     Every interaction is charged to each root its acting post lies under
     (through the stored edges); the hour counts from the root's creation, so
-    roots that are not stored posts (no creation time) are left out. One
-    aggregate with a partial phase by (root, hour): the hot cascade is
-    combined map-side.
+    roots that are not stored posts (no creation time) are left out. Interactions
+    are summed up by root and time before the root's own time is joined.
     """
-    up = ancestors(links)
-    roots = cascade_vertices(posts, links).where("root").select(F.col("id").alias("root_id"))
-    under = up.join(roots, up.ancestor_id == roots.root_id).select(F.col("seed_id").alias("post_id"), "root_id")
-    born = posts.select(F.col("post_id").alias("root_id"), F.col("created_at").alias("root_at"))
+    under = expand_from_roots(links).select("root_id", F.col("child_id").alias("post_id")).distinct()
     acts = interactions.dropDuplicates(["post_id", "type"]).select("post_id", "created_at")
+    at_once = cut_lineage(cut_lineage(acts).join(cut_lineage(under), "post_id").groupBy("root_id", "created_at").agg(F.count("*").alias("n")))
+    born = posts.select(F.col("post_id").alias("root_id"), F.col("created_at").alias("root_at"))
     hours = F.floor((F.unix_seconds(F.col("created_at")) - F.unix_seconds(F.col("root_at"))) / 3600).cast("int")
-    return (
-        acts.join(under, "post_id")
-        .join(born, "root_id")
-        .groupBy("root_id", hours.alias("hour"))
-        .agg(F.count(F.lit(1)).alias("interactions"))
-    )
+    return at_once.join(born, "root_id").groupBy("root_id", hours.alias("hour")).agg(F.sum("n").alias("interactions"))
 
 
 def cascade_half_life(growth: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadlens.session import cut_lineage
+
 # Fields a patch may change; integer fields take the result truncated toward zero.
 PATCHABLE = {
     "retweet_count": "long",
@@ -75,14 +77,14 @@ def patch_effects(patches: DataFrame) -> DataFrame:
     valid = patches.where(
         F.col("field").isin(list(PATCHABLE)) & F.col("op").isin("set", "inc") & F.col("amount").isNotNull()
     )
-    last_set = (
+    last_set = cut_lineage(
         valid.where(F.col("op") == "set")
         .groupBy("post_id", "field")
         .agg(F.max("patch_id").alias("set_id"), F.max_by("amount", "patch_id").alias("set_value"))
     )
     keys = ["post_id", "field"]
     incs = valid.where(F.col("op") == "inc").select("post_id", "field", "patch_id", "amount")
-    # Left join with the increments as the streamed side, so a hot (post, field) can be split.
+    # The last sets are written first, so a shuffle lies right below both sides and a hot (post, field) can be split.
     inc_after = (
         incs.join(last_set.select(*keys, "set_id"), keys, "left")
         .where(F.col("set_id").isNull() | (F.col("patch_id") > F.col("set_id")))

@@ -2,9 +2,8 @@
 
 Bounds are one aggregate over all five metrics (partial + final phase) and
 reach the scoring rows as a one-row broadcast. The exact success cut-off is a
-distributed order statistic: values are range-partitioned, each partition
-reports its size, and only the partition that holds the wanted rank is
-sorted; no task ever holds more than one range of the values.
+distributed order statistic: values are put in ranges, each range reports its
+size, and the range that holds the wanted rank is divided again until it is small.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadlens.functions.scores import engagement, ratio
+from spreadlens.functions.text import terms
 from spreadlens.session import cut_lineage
 from spreadlens.settings import COMPOSITE_WEIGHTS, METRICS, NORMALIZED, SUCCESS_QUANTILE
 
@@ -123,38 +123,34 @@ def score_posts(posts: DataFrame, measures: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- success cut-off
 
-def exact_quantile(values: DataFrame, col: str, q: float = SUCCESS_QUANTILE) -> tuple[float | None, int]:
+def exact_quantile(values: DataFrame, col: str, q: float = SUCCESS_QUANTILE, at_once: int = 100_000) -> tuple[float | None, int]:
     """Smallest value v with at least ``q`` of the non-null values <= v, and n.
 
-    Distinct values are counted (partial aggregation), range-partitioned and
-    checkpointed; per-partition totals (one row per partition) locate the
-    partition and offset of the wanted rank, and only that partition's values
-    are ordered.
+    Distinct values are counted (partial aggregation) and put in ranges, and the totals of the ranges
+    (one row each) tell which one holds the wanted rank. That range is divided again until it has
+    at most ``at_once`` distinct values, so no task orders a number of values that grows with the data.
     """
     vals = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    counted = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    spark = values.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = cut_lineage(counted.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id()))
-    stats = ranged.groupBy("pid").agg(F.min("v").alias("lo"), F.sum("c").alias("c")).orderBy("pid").collect()
-    n = int(sum(r["c"] for r in stats))
-    if n == 0:
-        return None, 0
-    k = max(1, math.ceil(q * n - 1e-9))
-    seen = 0
-    for r in stats:
-        if seen + r["c"] >= k:
-            rows = ranged.where(F.col("pid") == r["pid"]).select("v", "c")
-            w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-            hit = (
-                rows.withColumn("cum", F.sum("c").over(w) + F.lit(seen))
-                .where(F.col("cum") >= k)
-                .agg(F.min("v").alias("v"))
-                .first()
-            )
-            return float(hit["v"]), n
-        seen += r["c"]
-    raise AssertionError("rank beyond the counted values")
+    left = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    parts = max(2, int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n, rank, below = None, None, 0
+    while True:
+        ranged = cut_lineage(left.repartitionByRange(parts, "v").withColumn("part", F.spark_partition_id()))
+        ranges = ranged.groupBy("part").agg(F.sum("c").alias("c"), F.count("*").alias("distinct")).orderBy("part").collect()
+        if n is None:
+            n = int(sum(r["c"] for r in ranges))
+            rank = max(1, math.ceil(q * n - 1e-9))
+        if n == 0:
+            return None, 0
+        for found in ranges:
+            if below + found["c"] >= rank:
+                break
+            below += found["c"]
+        left = ranged.where(F.col("part") == found["part"]).select("v", "c")
+        if found["distinct"] <= at_once:
+            break
+    so_far = F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)) + F.lit(below)
+    return float(left.withColumn("so_far", so_far).where(F.col("so_far") >= rank).agg(F.min("v")).first()[0]), n
 
 
 def success_label(scored: DataFrame, threshold: float | None = None, q: float = SUCCESS_QUANTILE) -> DataFrame:
@@ -229,6 +225,19 @@ def hashtag_reach(scored: DataFrame) -> DataFrame:
     )
 
 
+def word_success(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """(word, posts, successful, mean_avg_m): which words go with success.
+
+    Words are those of :func:`~spreadlens.functions.text.terms` in lower case, and count once per post. ``labels`` has the
+    columns of :func:`success_label`. Sums are built up where posts are read, so a frequent word is no burden.
+    """
+    words = F.array_distinct(F.transform(terms(F.col("text"), F.col("is_reply")), lambda t: F.lower(t)))
+    used = scored.join(labels, "post_id").select(F.explode(words).alias("word"), "label", "avg_m")
+    return used.groupBy("word").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("label") == 1).alias("successful"), F.avg("avg_m").alias("mean_avg_m")
+    )
+
+
 def mention_reach(scored: DataFrame) -> DataFrame:
     """Per mentioned account id: posts mentioning it (once each) and their total visibility."""
     ids = F.array_distinct(F.transform(F.col("mentions"), lambda m: m["id"]))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spreadlens.models import training as tr
 from spreadlens.models.evaluation import classification_metrics, regression_metrics
 from spreadlens.operators import cascade, features, metrics, splits
+from spreadlens.plans.ingest import batch_state
 from spreadlens.session import child_folders, path_exists, write_table
 from spreadlens.settings import FEATURE_COLUMNS, REGRESSION_TARGETS
 
@@ -102,7 +103,7 @@ def model_training_run(table: DataFrame, out: str, targets: tuple[str, ...] = RE
         key = "area_under_roc" if classifier else "rmse"
         for family in family_of_target(target):
             path = f"{out}/models/{target}/{family}"
-            if _exists(spark, path):  # saved without a leaderboard
+            if tr.saved(path):  # saved without a leaderboard
                 model = tr.load(path)
                 entries.append((family, *(_score(model, rows, classifier).get(key) for rows in (valid, test))))
                 continue
@@ -227,6 +228,23 @@ def model_scoring_run(table: DataFrame, board: DataFrame, models: str, out: str,
     return write_table(pred, f"{out}/predictions")
 
 
+def forecast_new_posts(store: ModelStore, lines: DataFrame, stored_posts: DataFrame, out: str, target: str = "pd_normalized") -> DataFrame:
+    """(post_id, created_at, prediction): the success to expect of newly captured posts, by the chosen saved model.
+
+    Features come from a post's first observation and are scaled with the bounds saved with the model, so
+    a prediction doesn't depend on what else was captured. A model is trained only if none is saved.
+    Rejected lines and the predictions are written under ``out``.
+    """
+    board = store.ensure((target,))
+    batch = batch_state(lines)
+    batch.rejects.write.parquet(f"{out}/rejects")
+    posts = batch.posts.select("post_id", "first.*").join(stored_posts.select("post_id"), "post_id", "left_anti")
+    rows, _ = features.feature_rows(posts, store.spark.read.parquet(f"{store.root}/feature_bounds"))
+    rows = rows.select("post_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FEATURE_COLUMNS])
+    found = tr.load(f"{store.models}/{target}/{chosen_family(board, target)}").transform(rows.join(posts.select("post_id", "created_at"), "post_id"))
+    return write_table(found.select("post_id", "created_at", F.col("prediction").cast("double").alias("prediction")), f"{out}/predictions")
+
+
 def load_or_train(table: DataFrame, models: str, targets: tuple[str, ...] = REGRESSION_TARGETS + (SUCCESS,)) -> DataFrame:
     """For each (family, target): load the saved model or train, test and save one."""
     spark = table.sparkSession
@@ -236,7 +254,7 @@ def load_or_train(table: DataFrame, models: str, targets: tuple[str, ...] = REGR
         train, valid, test = parts(target_rows(table, target))
         for family in family_of_target(target):
             path = f"{models}/{target}/{family}"
-            if _exists(spark, path):
+            if tr.saved(path):
                 model, action = tr.load(path), "loaded"
             else:
                 res = tr.train_family(family, train, valid)
@@ -249,10 +267,6 @@ def load_or_train(table: DataFrame, models: str, targets: tuple[str, ...] = REGR
     return spark.createDataFrame(rows, "family string, target string, action string, test_score double")
 
 
-def _exists(spark, path: str) -> bool:
-    return path_exists(spark, f"{path}/metadata")
-
-
 def model_compare(table: DataFrame, models: str, targets: tuple[str, ...] = REGRESSION_TARGETS + (SUCCESS,)) -> DataFrame:
     """Validation scores of every saved family per target, best per metric in its direction."""
     spark = table.sparkSession
@@ -264,7 +278,7 @@ def model_compare(table: DataFrame, models: str, targets: tuple[str, ...] = REGR
         entries = []
         for family in family_of_target(target):
             path = f"{models}/{target}/{family}"
-            scores = _score(tr.load(path), valid, classifier) if _exists(spark, path) else {}
+            scores = _score(tr.load(path), valid, classifier) if tr.saved(path) else {}
             entries.append((family, scores))
         if not classifier:
             mean = train.agg(F.avg("label")).first()[0]

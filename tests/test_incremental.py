@@ -1,6 +1,11 @@
+import os
+
+import pytest
+
 from spreadlens.operators import folding
 from spreadlens.plans.ingest import batch_state, incremental_ingest, ingest_posts
-from spreadlens.streaming.ingest import stream_ingest
+from spreadlens.streaming.ingest import fold_batch, stream_ingest
+from spreadlens.streaming.batches import finished_batches
 from tests.builders import envelope, ingest_case, lines_frame, status, user
 
 COLS = ["post_id", "retweet_count", "reply_count", "quote_count", "favorite_count", "visibility_value",
@@ -75,3 +80,20 @@ def test_stream_equals_batch_and_restarts(spark, scratch):
     # A restart from the checkpoint with nothing new leaves the same tables.
     p_again, _ = stream_ingest(spark, f"{src}/*", posts, inter, out, max_files_per_trigger=1)
     assert _rows(p_again) == _rows(p_stream)
+
+
+def test_a_small_batch_writes_only_its_buckets(spark, scratch):
+    lines = ingest_case()
+    fold_batch(lines_frame(spark, lines), 0, scratch, buckets=16)
+    fold_batch(lines_frame(spark, lines[:1]), 1, scratch, buckets=16)
+    first, second = finished_batches(spark, scratch).values()
+
+    def buckets(folder):
+        return [name for name in os.listdir(f"{folder}/posts") if name.startswith("bucket=")]
+
+    assert len(buckets(first)) > 1 == len(buckets(second))
+
+
+def test_missing_state_raises(spark, scratch):
+    with pytest.raises(RuntimeError, match="batch 2 is missing"):
+        fold_batch(lines_frame(spark, ingest_case()), 3, scratch)
