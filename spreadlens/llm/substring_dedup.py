@@ -13,8 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 from xxhash import xxh64_intdigest
 
 from spreadlens.llm.remembered import Remembered
@@ -28,6 +30,21 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def _packed(text: Column) -> Column:
+    """Texts compressed for their way through a shuffle."""
+
+    def pack(texts: pa.Array) -> pa.Array:
+        packer = zstandard.ZstdCompressor()
+        return pa.array((packer.compress((text.as_py() or "").encode()) for text in texts), pa.binary())
+
+    return arrow_udf(pack, "binary").asNondeterministic()(text)
+
+
+def _words(text: str | bytes | None) -> list[bytes]:
+    """The words of a text, or of a compressed one."""
+    return (zstandard.decompress(text) if isinstance(text, bytes) else (text or "").encode()).split()
+
+
 class Hasher:
     """Hashes of word windows, each from two running sums."""
 
@@ -66,7 +83,7 @@ def _hashed(docs: DataFrame, length: int, places) -> DataFrame:
         hasher, found, held = Hasher(), [], 0
         for batch in batches:
             for row, text, marked in zip(*(c.to_pylist() for c in batch.columns)):
-                words = (text or "").encode().split()
+                words = _words(text)
                 hashes = hasher.windows(words, length)
                 at = places(len(hashes), marked)
                 found.append((hashes[at], np.full(len(at), row, np.int64), at))
@@ -105,11 +122,12 @@ def _around(n: int, marked: list[int] | None) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
-    """(row, text, marked) with the starts of all windows of 35 words that occur again; ``row`` identifies id and text."""
-    rows = docs.select(F.xxhash64(doc, text).alias("row"), F.col(text).alias("text"))
+    """(row, marked) with the starts of all windows of 35 words that occur again; ``row`` identifies id and text."""
+    row = F.xxhash64(doc, text).alias("row")
+    rows = docs.select(row, F.col(text).alias("text"))
     anchors = _hashed(rows.withColumn("marked", F.lit(None).cast("array<int>")), ANCHOR, _cover)
     marked = cut_lineage(anchors.groupBy("row").agg(F.collect_set("at").alias("marked")))
-    windows = _hashed(rows.join(marked, "row").select("row", "text", "marked"), WINDOW, _around)
+    windows = _hashed(docs.select(row, _packed(F.col(text)).alias("text")).join(marked, "row").select("row", "text", "marked"), WINDOW, _around)
     return cut_lineage(windows.groupBy("row").agg(F.collect_set("at").alias("marked")))
 
 
@@ -124,7 +142,7 @@ def dedup_passages(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
         for batch in batches:
             out = []
             for text, starts in zip(*(c.to_pylist() for c in batch.columns[1:])):
-                words = (text or "").encode().split()
+                words = _words(text)
                 n = len(words)
                 if starts:
                     edge = np.zeros(n + 1, np.int64)
@@ -135,7 +153,7 @@ def dedup_passages(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
             n, removed, kept = zip(*out) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    rows = docs.select(F.col(doc).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(doc, text).alias("row")).join(marked, "row", "left")
+    rows = docs.select(F.col(doc).alias("doc_id"), _packed(F.col(text)).alias("text"), F.xxhash64(doc, text).alias("row")).join(marked, "row", "left")
     kind = docs.schema[doc].dataType.simpleString()
     return rows.select("doc_id", "text", "marked").mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, kept string")
 
