@@ -62,14 +62,34 @@ def _features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
     return at, np.searchsorted(ends, at, side="right")
 
 
+def _all_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_features`, but a long text is read piece by piece, each with what surrounds it."""
+    size = int(ends[-1])
+    if len(ends) > 1 or size < 2 * BLOCK:
+        return _features(data, starts, ends)
+    cuts, found = [*range(0, size - BLOCK + 1, BLOCK), size], []
+    for start, end in zip(cuts, cuts[1:-1] + [size]):
+        low, high = max(0, start - AROUND + 1), min(size, end + WINDOW + AROUND)
+        at = _features(np.append(data[low:high], np.zeros(AROUND, np.uint8)), np.array([0]), np.array([high - low]))[0] + low
+        found.append(at[(at >= start) & (at < end)])
+    at = np.concatenate(found)
+    return at, np.zeros(len(at), np.int64)
+
+
+def _hashed(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of each window that starts at ``at``."""
+    parts = [(data[some[:, None] + np.arange(WINDOW)] * _MIX).sum(1, dtype=np.uint64) for some in np.array_split(at, len(at) // 10_000 + 1)]
+    hashed = np.concatenate(parts)
+    return (hashed ^ (hashed >> np.uint64(31))) * _MIX[0]
+
+
 def _block_digests(texts: list[bytes]) -> list[np.ndarray]:
     texts = [t if len(t) >= WINDOW else t.ljust(WINDOW, b"\0") for t in texts]
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(texts) + bytes(AROUND), np.uint8)
-    at, text = _features(data, ends - sizes, ends)
-    hashed = (data[at[:, None] + np.arange(WINDOW)] * _MIX).sum(1, dtype=np.uint64)
-    hashed = (hashed ^ (hashed >> np.uint64(31))) * _MIX[0]
+    at, text = _all_features(data, ends - sizes, ends)
+    hashed = _hashed(data, at)
     count = np.bincount(text, minlength=len(texts))
     filters = -(-count // FEATURES)
     first = np.cumsum(filters) - filters

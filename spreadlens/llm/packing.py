@@ -128,8 +128,8 @@ class Places:
                 open_gaps[room], open_gaps[room - length] = bool(self.gaps[room]), True
 
 
-def plan(count: np.ndarray) -> Places:
-    """Places for ``count[length]`` pieces of every length up to the capacity, the last index."""
+def _from_fillings(count: np.ndarray) -> Places:
+    """Places by rounded fillings, and best fit for what they leave."""
     places = Places(count)
     if count[-1]:
         places.open((len(count) - 1,), int(count[-1]))
@@ -142,6 +142,16 @@ def plan(count: np.ndarray) -> Places:
     return places
 
 
+def plan(count: np.ndarray) -> Places:
+    """Places for ``count[length]`` pieces of every length up to the capacity, the last index.
+
+    Where pieces are few and large, rounding can cost more than the fillings save, so plain best fit is tried too.
+    """
+    plain = Places(count)
+    plain.best_fit()
+    return min(_from_fillings(count), plain, key=lambda places: places.sequences)
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` (doc_id, piece, length, ids_crc32, ...) with their ``sequence_id`` and ``offset``.
 

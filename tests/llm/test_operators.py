@@ -139,14 +139,14 @@ def test_packing_is_gapless_and_ids_match_the_tokenizer(spark, texts):
     assert pack_documents(table(spark, texts).limit(0)).count() == 0
 
 
-def test_plan_is_within_a_hundredth_of_plain_best_fit():
+def test_plan_needs_no_more_than_plain_best_fit():
     rng = np.random.default_rng(0)
     for top in (40, 100):
         count = np.bincount(rng.integers(1, top + 1, 500), minlength=101)
         plain = Places(count)
         plain.best_fit()
         made = plan(count)
-        assert not made.left.any() and made.sequences <= 1.01 * plain.sequences + 1
+        assert not made.left.any() and made.sequences <= plain.sequences
 
 
 def test_window_entropy_and_likeness():
@@ -162,6 +162,14 @@ def test_window_entropy_and_likeness():
     assert fingerprints.likeness(same, none) < 0.2 and fingerprints.likeness(empty, same) == 0 and fingerprints.likeness(empty, empty) == 1
 
 
+def test_long_texts_are_read_in_pieces(monkeypatch):
+    text = np.random.default_rng(9).integers(97, 123, 9_000).astype(np.uint8)
+    data, bounds = np.append(text, np.zeros(fingerprints.AROUND, np.uint8)), (np.array([0]), np.array([len(text)]))
+    whole = fingerprints._features(data, *bounds)[0]
+    monkeypatch.setattr(fingerprints, "BLOCK", 1000)
+    assert fingerprints._all_features(data, *bounds)[0].tolist() == whole.tolist() and len(whole) > 100
+
+
 def test_fingerprint_columns(spark, texts):
     made = table(spark, texts).withColumn("hash", fingerprints.fingerprint("text"))
     got = made.select("doc_id", "hash", fingerprints.fingerprint_likeness("hash", "hash").alias("same")).collect()
