@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spreadlens.llm import attention, fingerprints, language_id, quality
 from spreadlens.llm.components import components
 from spreadlens.llm.decontamination import find_contamination
-from spreadlens.llm.language_model import PIECE, Spelling, _gather, score_texts, subwords_of
+from spreadlens.llm.language_model import Spelling, _gather, score_texts, subwords_of
 from spreadlens.llm.line_dedup import dedup_lines
 from spreadlens.llm.packing import Places, pack_documents, plan
 from spreadlens.llm.revisits import canonical_url, resolve_revisits
@@ -247,8 +247,9 @@ def test_attention_learns_and_scores_each_id_once():
     chances = [_chances(model, tables, context, np.append(context[:, 1:], [[i]], 1))[-1] for i in ids]
     assert np.exp(chances).sum() == pytest.approx(1, abs=1e-3)
     texts = [rng.integers(0, 2000, n).astype(np.uint16) for n in (2, 15, 20, 21, 22, 36, 37, 100)]
-    together = attention.text_scores(attention.unpack(model), tables, texts)
-    assert together == pytest.approx([attention.text_scores(attention.unpack(model), tables, [t])[0] for t in texts], rel=1e-5)
+    together = attention.id_chances(attention.unpack(model), tables, texts)
+    alone = np.concatenate([attention.id_chances(attention.unpack(model), tables, [t]) for t in texts])
+    assert together == pytest.approx(alone, rel=1e-4) and (together == 0).sum() == len(texts)
     windows = np.tile(np.resize([3, 500, 9, 1500], attention.CONTEXT + 1).astype(np.uint16), (256, 1))
     before, after = (_chances(m, tables, windows[:1, :-1].astype(int), windows[:1, 1:].astype(int)).mean() for m in (attention.start(), attention.train(attention.start(), tables, windows, epochs=10)))
     assert after > before
@@ -280,15 +281,29 @@ def test_filling_after_a_text_is_not_learned():
     assert learned[0] == pytest.approx(learned[1], abs=1e-4) and not np.allclose(learned[0], attention.start())
 
 
-def test_remembered_words_leave_the_rest_open():
+def test_counted_continuations_leave_the_rest_open(spark):
     words = {(1, 2): 6, (1, 3): 3, (1, 4, 5): 2, (7,): 9}
-    spelling = Spelling([np.array(w, np.uint16).tobytes() for w in words], [*words.values()], total=30)
+
+    def rows(every):
+        return [(i, np.array(ids, np.uint16).tobytes()) for i, ids in enumerate(every)]
+
+    counts = spark.createDataFrame([(*row, n) for row, n in zip(rows(words), words.values())], "key long, ids binary, n long")
+    spelling = Spelling(counts, total=30)
     for begun, following in (((), (1, 7)), ((1,), (2, 3, 4)), ((1, 4), (5,))):
-        pieces = [np.frombuffer(spelling.pieces(np.array([*begun, i], np.uint16).tobytes()), PIECE)[-1] for i in (*following, 9)]
-        assert pieces[-1]["known"] == 0 and len({p["open"] for p in pieces}) == 1
-        assert sum(p["known"] for p in pieces) + pieces[-1]["open"] == pytest.approx(1)
-    unseen = np.frombuffer(spelling.pieces(np.array([1, 9, 2], np.uint16).tobytes()), PIECE)
-    assert unseen["id"].tolist() == [1, 9, 2] and unseen["open"][2] == 1 and unseen["known"][2] == 0
+        asked = spark.createDataFrame(rows([(*begun, i) for i in (*following, 9)]), "key long, ids binary")
+        last = [(r.known[-1], r.open[-1]) for r in spelling.spell(asked).orderBy("key").collect()]
+        assert last[-1][0] == 0 and len({left for _, left in last}) == 1
+        assert sum(known for known, _ in last) + last[-1][1] == pytest.approx(1)
+    unseen = spelling.spell(spark.createDataFrame(rows([(1, 9, 2)]), "key long, ids binary")).first()
+    assert unseen.open[2] == 1 and list(unseen.known[1:]) == [0, 0] and unseen.open[1] < 1
+
+
+def test_scores_do_not_depend_on_how_words_are_looked_up(spark, texts):
+    docs = table(spark, texts)
+    both = [{r.doc_id: r for r in score_texts(docs, F.col("doc_id") % 3 != 0, frequent=most).collect()} for most in (0, 1 << 18)]
+    for i, r in both[0].items():
+        assert (r.n_tokens, r.n_known) == (both[1][i].n_tokens, both[1][i].n_known)
+        assert (r.base_score, r.score) == (pytest.approx(both[1][i].base_score), pytest.approx(both[1][i].score, rel=1e-4))
 
 
 def test_base_scores_by_hand(spark):
