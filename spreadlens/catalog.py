@@ -682,6 +682,13 @@ def new_post_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.forecast_new_posts(_store(spark, data_dir), lines, _posts(spark, data_dir), run_folder(spark, "new_post_forecast"))
 
 
+def early_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast recent posts' spread after a day from their first hour."""
+    from spreadlens.plans.forecast import early_forecast as job
+
+    return job(_posts(spark, data_dir), _t(spark, data_dir, "stored_history"), run_folder(spark, "early_forecast"))
+
+
 def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation scores of each family's kept model per target; best per metric."""
     from spreadlens.plans import modeling

@@ -18,7 +18,7 @@ STATUS_TIME_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 
 def parse_status_time(text: Column) -> Column:
     """Parse a status ``created_at`` string into a timestamp; null if unparsable."""
-    return F.try_to_timestamp(F.substring(text, 5, 64), F.lit(STATUS_TIME_PATTERN))
+    return F.try_to_timestamp(F.substring(text, F.lit(5), F.length(text)), F.lit(STATUS_TIME_PATTERN))
 
 
 def _seconds(ts: Column) -> Column:

@@ -33,7 +33,6 @@ from spreadlens.settings import (
     KFOLD_GRID,
     LINEAR_GRID,
     MAX_ITER,
-    NAIVE_BAYES_SMOOTHING,
     SPLIT_SEED,
     Grid,
 )
@@ -75,13 +74,6 @@ def pipeline(family: str, params: dict, columns: tuple[str, ...] = FEATURE_COLUM
     return Pipeline(stages=[VectorAssembler(inputCols=list(columns), outputCol="features"), _stage(family, params)])
 
 
-def model_input(features: DataFrame, labels: DataFrame, columns: tuple[str, ...] = FEATURE_COLUMNS) -> DataFrame:
-    """Feature rows joined to labels; missing feature values enter the models as 0."""
-    return features.join(labels, "post_id").select(
-        "post_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in columns], F.col("label").cast("double").alias("label")
-    )
-
-
 def class_score(pred: DataFrame) -> DataFrame:
     """``pred`` with ``score`` = probability of class 1, or the raw margin where there is none."""
     if "probability" in pred.columns:
@@ -133,7 +125,7 @@ def search(
             cand.score = scores["area_under_roc"] if classifier else scores["mse"]
             cand.extra = scores
         except Exception as exc:  # a failed fit is recorded, never chosen
-            cand.model, cand.score, cand.error = None, None, f"{type(exc).__name__}: {exc}"[:500]
+            cand.model, cand.score, cand.error = None, None, f"{type(exc).__name__}: {exc}"
         return cand
 
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
@@ -202,10 +194,6 @@ def train_family(
     return SearchResult(family, cands, chosen, baseline)
 
 
-def naive_bayes_smoothing_grid() -> list[dict]:
-    return [{"smoothing": s} for s in NAIVE_BAYES_SMOOTHING]
-
-
 def persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 

@@ -32,16 +32,6 @@ def text_terms(posts: DataFrame) -> DataFrame:
     return posts.select("post_id", term_count(F.col("text"), F.col("is_reply")).alias("terms"))
 
 
-def recount_text(posts: DataFrame) -> DataFrame:
-    """Posts with ``characters`` and ``terms_count`` recounted from the text."""
-    return posts.withColumns(
-        {
-            "characters": character_count(F.col("text"), F.col("is_reply")),
-            "terms_count": term_count(F.col("text"), F.col("is_reply")),
-        }
-    )
-
-
 def presence_columns() -> dict:
     return {
         "verified": flag(F.col("user.verified")),
@@ -153,10 +143,3 @@ def feature_vector_raw(posts: DataFrame, with_coordinates: bool = True) -> DataF
 def regression_label(scored: DataFrame, target: str = "pd_normalized") -> DataFrame:
     """(post_id, label) for one normalized metric or avg_m; null or negative labels dropped."""
     return scored.select("post_id", F.col(target).cast("double").alias("label")).where(F.col("label") >= 0)
-
-
-def assemble(features: DataFrame, columns: tuple[str, ...] = FEATURE_COLUMNS, out: str = "features") -> DataFrame:
-    """Add a vector column of ``columns`` (null inputs kept as NaN)."""
-    from pyspark.ml.feature import VectorAssembler
-
-    return VectorAssembler(inputCols=list(columns), outputCol=out, handleInvalid="keep").transform(features)

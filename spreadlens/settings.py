@@ -140,9 +140,6 @@ FOREST_GRID = Grid(
     )
 )
 
-# Naive Bayes smoothing grid (optional search).
-NAIVE_BAYES_SMOOTHING = (1.0, 0.65, 0.3, 0.0)
-
 # Three-fold search over linear regressions: mixing x penalty x tolerance (27 candidates).
 KFOLD_GRID = Grid(
     (

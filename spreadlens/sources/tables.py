@@ -46,7 +46,7 @@ def libsvm_points(lines: DataFrame, n_features: int = 13, column: str = "line")
     a split into a map per line, so it runs where the lines are read.
     """
     parts = F.split(F.trim(F.col(column)), r"\s+")
-    pairs = F.filter(F.slice(parts, 2, 1 << 20), lambda p: p.contains(":"))
+    pairs = F.filter(F.slice(parts, 2, F.size(parts)), lambda p: p.contains(":"))
     kv = F.map_from_entries(
         F.transform(
             pairs,
@@ -60,8 +60,3 @@ def libsvm_points(lines: DataFrame, n_features: int = 13, column: str = "line")
         F.element_at(parts, 1).cast("double").alias("label"),
         *[F.coalesce(F.try_element_at(kv, F.lit(i)), F.lit(0.0)).alias(f"f{i}") for i in range(1, n_features + 1)],
     )
-
-
-def read_libsvm_folder(spark: SparkSession, path: str, n_features: int = 13) -> DataFrame:
-    """Load a folder of libsvm files with Spark's own reader (label, features vector)."""
-    return spark.read.format("libsvm").option("numFeatures", n_features).load(path)
