@@ -83,8 +83,7 @@ def interaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Potential audience of every captured post."""
-    posts, _ = ingest_plan.ingest_posts(_t(spark, data_dir, "capture_lines"))
-    return folding.visibility(posts)
+    return ingest_plan.captured_audience(_t(spark, data_dir, "capture_lines"))
 
 
 def ratio_success(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +99,7 @@ def capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_audience_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 captured posts with the largest potential audience."""
-    posts, _ = ingest_plan.ingest_posts(_t(spark, data_dir, "capture_lines"))
-    return ingest_plan.top_audience_posts(posts, 20)
+    return ingest_plan.top_audience_posts(ingest_plan.captured_audience(_t(spark, data_dir, "capture_lines")), 20)
 
 
 def filter_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from spreadlens.functions.scores import engagement, ratio
 from spreadlens.operators.observations import flattened_posts
+from spreadlens.session import cut_lineage
 from spreadlens.settings import INTERACTION_WEIGHTS
 
 LONG_MIN = -(2**63)
@@ -85,8 +86,8 @@ def _best(counter: Column, seq_col: Column, rs: Column) -> Column:
     )
 
 
-def compact_observations(obs: DataFrame) -> DataFrame:
-    """Every observation reduced to the fields the fold reads, in one projection.
+def compact_observations(obs: DataFrame, fields: list[str] = FIRST_FIELDS) -> DataFrame:
+    """Every observation reduced to the ``fields`` the fold reads, in one projection.
 
     Post fields (text and entities already taken from the extended part when
     truncated) are filled for quote and normal observations; retweet rows keep
@@ -107,7 +108,7 @@ def compact_observations(obs: DataFrame) -> DataFrame:
         F.col("user.id").alias("user_id"),
         F.col("user.followers_count").alias("followers"),
         "created_at",
-        *[post_only(c) for c in FIRST_FIELDS if c not in ("user_id", "followers", "created_at")],
+        *[post_only(c) for c in fields if c not in ("user_id", "followers", "created_at")],
         *[post_only(c) for c in ("retweet_count", "quote_count", "favorite_count")],
         F.when(
             ~is_rt,
@@ -328,7 +329,6 @@ def fold(
     With no stored tables this is the batch ingest of the observations.
     """
     from spreadlens.schemas import INTERACTIONS, POSTS
-    from spreadlens.session import cut_lineage
 
     if stored_posts is None:
         new_st = post_st
@@ -418,7 +418,15 @@ def fold(
     return posts, interactions
 
 
-def visibility(posts: DataFrame) -> DataFrame:
-    return posts.select(
-        "post_id", "visibility_value", "visibility_count_rt", "visibility_count_quote", "visibility_count_reply"
-    )
+#: What decides the potential audience of captured posts; texts and entities don't.
+AUDIENCE_FIELDS = ["followers", "is_quote", "quote_to", "is_reply", "reply_to"]
+
+
+def visibility(compact: DataFrame) -> DataFrame:
+    """The potential audience of every captured post, from observations that have the ``AUDIENCE_FIELDS``."""
+    posts = compact.where("role != 'RT'").groupBy(F.col("status_id").alias("post_id"))
+    first = cut_lineage(posts.agg(F.min_by(F.struct(*AUDIENCE_FIELDS), "seq").alias("first"), F.min("seq").alias("first_seq")).select("post_id", "first_seq", "first.*"))
+    given = credits(retweet_dedup(retweet_state(compact)), first, first.select("post_id", "first_seq")).withColumnRenamed("target_id", "post_id")
+    counts = {"visibility_count_rt": "n_rt", "visibility_count_quote": "n_quote", "visibility_count_reply": "n_reply"}
+    own = F.coalesce(F.col("followers").cast("double"), F.lit(0.0)) + F.coalesce("credit", F.lit(0.0))
+    return first.join(given, "post_id", "left").select("post_id", own.alias("visibility_value"), *[F.coalesce(n, F.lit(0)).cast("long").alias(c) for c, n in counts.items()])

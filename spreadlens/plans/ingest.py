@@ -79,6 +79,12 @@ def ingest_posts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return folding.fold(st.posts, st.retweets)
 
 
+def captured_audience(lines: DataFrame) -> DataFrame:
+    """The potential audience of every post in a batch of capture lines; only what decides it is kept of each line."""
+    obs = observations(raw_load(spread(capture_clean(lines)))[0])
+    return folding.visibility(cut_lineage(folding.compact_observations(obs, folding.AUDIENCE_FIELDS)))
+
+
 def capture_ingest(lines: DataFrame, out: str) -> dict[str, DataFrame]:
     """Batch job: capture lines to posts, interactions, rejects, edges and vertices.
 

@@ -88,9 +88,9 @@ def quote_levels_in(lines: DataFrame) -> int:
 def _reason(env: Column) -> Column:
     """Why a line is rejected, or null when it is accepted.
 
-    One JSON parse serves every line; only lines the parser flags (syntax
-    errors or a value of the wrong type somewhere) are parsed a second time to
-    tell a broken object from a well-formed one with one bad field.
+    Besides the full parse, a shallow one of every line tells whether anything follows its object. Only lines
+    that the parser flags (syntax errors or a value of the wrong type somewhere) are looked at once
+    more, to tell a broken object from a well-formed one with one bad field.
     """
     line = F.col("line")
     flagged = env[_CORRUPT].isNotNull()
