@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from spreadlens.session import cut_lineage
+
 #: Lower-cases A-Z and turns every ASCII character that is no letter or digit into a space.
 FOLD = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 RESULT = "struct<n_words: int, hits: array<int>, items: array<string>, spans: array<struct<start: int, end: int>>>"
@@ -97,10 +99,11 @@ def find_contamination(
     Null or wordless texts have no hits; items without an id hit words but are not listed.
     A column already named ``into`` is replaced.
     """
-    out = docs.withColumn(into, F.lit(None).cast(RESULT))
-    for patterns in [*_pattern_blocks(benchmark, item, item_text, length, block)] or [{}]:
-        out = out.withColumn(into, _scanner(patterns)(F.col(text), F.col(into)))
-    return out
+    out, scanned = docs.withColumn(into, F.lit(None).cast(RESULT)), False
+    for patterns in _pattern_blocks(benchmark, item, item_text, length, block):
+        before = cut_lineage(out) if scanned else out  # so that no task ever holds two automatons
+        out, scanned = before.withColumn(into, _scanner(patterns)(F.col(text), F.col(into))), True
+    return out if scanned else out.withColumn(into, _scanner({})(F.col(text), F.col(into)))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
