@@ -52,10 +52,15 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return keyed.join(first.select(F.col("place.key").alias(key)), key, "left_semi").select(docs.columns)
 
 
+#: Benchmark items of fewer words occur by chance, so they don't tell against a document.
+SHORTEST_ITEM = 5
+
+
 def unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
+    """Documents that hold no passage of the benchmark's items of ``SHORTEST_ITEM`` words or more."""
     found = _free(docs, "found")
-    scanned = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), into=found)
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet").where(F.size(F.split(F.trim("text"), r"\s+")) >= SHORTEST_ITEM)
+    scanned = find_contamination(docs, items, into=found)
     return scanned.where(F.size(F.col(found)["hits"]) == 0).drop(found)
 
 

@@ -36,7 +36,7 @@ def account_links(interactions: DataFrame, posts: DataFrame) -> DataFrame:
     return pairs.groupBy("source", "target").agg(F.sum("w").alias("w")).where("w > 0")
 
 
-def account_influence(interactions: DataFrame, posts: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def account_influence(interactions: DataFrame, posts: DataFrame, tolerance: float = 2e-5) -> DataFrame:
     """(user_id, influence, spreaders): each account's rank in the network of who spreads whom.
 
     An account passes most of its influence on to those it spreads, by weight; accounts that spread
