@@ -5,6 +5,9 @@ reversed words. Both are numbered. A word with one letter skipped is then a pair
 the node before the gap and the node after it, and a word with room for one more letter is a
 pair too. Words that meet on a pair are exactly one letter apart, so no word is ever compared
 with another. Of the words on a pair only their number and the most frequent ones are kept.
+
+Spark expects exploded words to be as small as the words themselves and might send them all
+through the driver to every worker, so each join here asks for a merge of sorted parts.
 """
 
 from __future__ import annotations
@@ -69,10 +72,10 @@ def _pairs(words: DataFrame) -> DataFrame:
     upto = F.transform(F.sequence(F.lit(0), size), lambda i: F.substring(word, F.lit(1), i))
     since = F.transform(F.sequence(F.lit(0), size), lambda i: F.substring(word, i + 1, size))
     fronts, backs = _numbered(words, upto, "before"), _numbered(words, since, "after")
-    heads = words.select("word", "n", F.posexplode(upto).alias("at", "node")).join(fronts, "node").select("word", "n", "at", "before")
-    tails = words.select("word", F.posexplode(since).alias("at", "node")).join(backs, "node").select("word", "at", "after")
+    heads = words.select("word", "n", F.posexplode(upto).alias("at", "node")).join(fronts.hint("merge"), "node").select("word", "n", "at", "before")
+    tails = words.select("word", F.posexplode(since).alias("at", "node")).join(backs.hint("merge"), "node").select("word", "at", "after")
     nodes = heads.groupBy("word", "n").agg(F.array_sort(F.collect_list(F.struct("at", "before"))).alias("before")).join(
-        tails.groupBy("word").agg(F.array_sort(F.collect_list(F.struct("at", "after"))).alias("after")), "word"
+        tails.groupBy("word").agg(F.array_sort(F.collect_list(F.struct("at", "after"))).alias("after")).hint("merge"), "word"
     )
     between = F.transform("before", lambda b, i: F.struct(b["before"].alias("before"), F.col("after")[i]["after"].alias("after"), F.lit(False).alias("skips"), F.lit(True).alias("first")))
     skipped = F.transform(F.slice("before", 1, size), lambda b, i: F.struct(
@@ -94,10 +97,10 @@ def near_words(words: DataFrame) -> DataFrame:
         F.count_if("skips").alias("skipping"), F.min(F.when(F.col("skips"), rank)).alias("top"), F.min(F.when(F.col("skips") & F.col("first"), rank)).alias("longer"),
         F.count_if(F.col("skips") & F.col("first")).alias("n_longer"), F.min(F.when(~F.col("skips"), rank)).alias("shorter"), F.count("*").alias("rows"),
     ).where("rows > 1").drop("rows")
-    met = cut_lineage(pairs.join(on, ["before", "after"]))
+    met = cut_lineage(pairs.join(on.hint("merge"), ["before", "after"]))
     # The top word of a pair has the second one as its best neighbour there.
     tops = met.where(F.col("skips") & (F.col("word") != F.col("top.word"))).groupBy("before", "after").agg(F.min(rank).alias("second"))
-    met = met.join(tops, ["before", "after"], "left")
+    met = met.join(tops.hint("merge"), ["before", "after"], "left")
     replaced = F.when(F.col("word") == F.col("top.word"), F.col("second")).otherwise(F.col("top"))
     best = F.when(~F.col("skips"), F.col("longer")).when(F.col("first"), F.least(replaced, "shorter")).otherwise(replaced)
     near = F.when(~F.col("skips"), F.col("n_longer")).otherwise(F.col("skipping") - 1 + F.when(F.col("first") & F.col("shorter").isNotNull(), 1).otherwise(0))
@@ -110,7 +113,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     chains = cut_lineage(forms.select("word", F.col("form").alias("root")))
     while True:
         ahead = chains.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = cut_lineage(chains.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        moved = cut_lineage(chains.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         if moved.where("moved").isEmpty():
             return moved.select("word", "root")
         chains = moved.drop("moved")
@@ -127,7 +130,7 @@ def group_variants(words: DataFrame, factor: int = FACTOR) -> DataFrame:
     words = cut_lineage(words.select("word", "n").repartition(parts, "word"))  # each word becomes some twenty pairs
     near = cut_lineage(near_words(words.where("word != ''")))
     forms = near.where(F.col("best_n") >= factor * F.col("n")).select("word", F.col("best").alias("form"), F.col("best_n").alias("form_n"))
-    known = near.select("word", "n_near").join(forms, "word", "left").join(_roots(forms), "word", "left")
-    return words.join(known, "word", "left").select(
+    known = near.select("word", "n_near").join(forms.hint("merge"), "word", "left").join(_roots(forms).hint("merge"), "word", "left")
+    return words.join(known.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n"
     )

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from spreadlens.llm import spelling
 from spreadlens.llm.spelling import count_words, group_variants
 
 
@@ -43,3 +44,16 @@ def test_words_are_runs_of_latin_letters(spark):
     texts = ["Été eté-straße2straße STRASSE", None, "", "漢eté字 İstraße", "x" * 100_000, "x" * 100_000]
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int")
     assert {(r.word, r.n) for r in count_words(docs, min_length=3, min_count=2).collect()} == {("straße", 3), ("eté", 2), ("x" * 100_000, 2)}
+
+
+def test_no_join_sends_its_words_through_the_driver(spark, monkeypatch):
+    plans, cut = [], spelling.cut_lineage
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(spelling, "cut_lineage", noted)
+    found = group_variants(spark.createDataFrame([("letter", 90), ("leter", 5), ("lettre", 7)], "word string, n long"))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
