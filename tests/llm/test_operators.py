@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spreadlens.llm import attention, fingerprints, language_id, quality
+from spreadlens.llm import attention, fingerprints, language_id, language_model, quality
 from spreadlens.llm.components import components
 from spreadlens.llm.decontamination import find_contamination
 from spreadlens.llm.language_model import Spelling, _gather, score_texts, subwords_of
@@ -314,3 +314,16 @@ def test_base_scores_by_hand(spark):
     assert got[2].base_score == pytest.approx(np.log10(3 / 9) + np.log10(1 / 9) + np.log10(3 / 9))
     assert got[3].n_tokens == 1 and all(r.score < 0 for r in got.values())
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_scoring_joins_send_no_words_through_the_driver(spark, texts, monkeypatch):
+    plans, cut = [], language_model.cut_lineage
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(language_model, "cut_lineage", noted)
+    found = score_texts(table(spark, texts), F.col("doc_id") % 3 != 0, frequent=0)
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
