@@ -1,10 +1,12 @@
 import os
+import threading
 
 from pyspark.sql import functions as F
 
 from spreadlens.models import training
 from spreadlens.plans import modeling
 from spreadlens.session import cut_lineage
+from spreadlens.settings import FEATURE_COLUMNS
 
 
 def test_posts_stored_after_training_are_scored_by_the_saved_model(spark, data_root, tmp_path, monkeypatch):
@@ -23,3 +25,17 @@ def test_posts_stored_after_training_are_scored_by_the_saved_model(spark, data_r
     assert loaded == trained
     assert 0 < len(before) < len(after) == posts.count()
     assert all(after[post] == prediction for post, prediction in before.items())
+
+
+def test_a_table_of_one_partition_trains_several_targets_at_once(spark, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def search(family, train, valid):
+        both.wait()  # passes only while the other target is searched too
+        return training.SearchResult(family, [], None, None)
+
+    monkeypatch.setattr(training, "train_family", search)
+    targets = ("pd_normalized", "avg_m")
+    table = spark.range(1).select(F.col("id").alias("post_id"), *[F.lit(0.0).alias(c) for c in (*FEATURE_COLUMNS, *targets)], F.lit("train").alias("split")).coalesce(1)
+    board = modeling.model_training_run(table, str(tmp_path), targets).collect()
+    assert {r.target for r in board} == set(targets) and len(board) == 6
