@@ -6,6 +6,7 @@ rows and columns whose names clash with those of results.
 
 import random
 from collections import Counter
+from contextlib import contextmanager
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from spreadlens.llm.revisits import canonical_url, resolve_revisits
 from spreadlens.llm.simhash import near_duplicates, near_links, within
 from spreadlens.llm.substring_dedup import COVER, PERIOD, dedup_passages
 from spreadlens.llm.subwords import read_vocabulary
+from spreadlens.session import checkpoint_root, child_folders
 
 SCHEMA = "doc_id long, text string, row string, hash int"
 
@@ -323,7 +325,23 @@ def test_scoring_joins_send_no_words_through_the_driver(spark, texts, monkeypatc
         plans.append(df._jdf.queryExecution().executedPlan().toString())
         return cut(df)
 
+    @contextmanager
+    def noted_passing(df, kept=language_model.passing):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        with kept(df) as rows:
+            yield rows
+
     monkeypatch.setattr(language_model, "cut_lineage", noted)
+    monkeypatch.setattr(language_model, "passing", noted_passing)
     found = score_texts(table(spark, texts), F.col("doc_id") % 3 != 0, frequent=0)
     plans.append(found._jdf.queryExecution().executedPlan().toString())
     assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
+def test_scoring_keeps_no_copy_of_the_learned_texts(spark, texts):
+    folder = f"{checkpoint_root(spark)}/spreadlens"
+    before = child_folders(spark, folder)
+    found = score_texts(table(spark, texts), F.col("doc_id") % 3 != 0)
+    made = set(child_folders(spark, folder)) - set(before)
+    assert made and not any("kind" in spark.read.parquet(f"{folder}/{name}").columns for name in made)
+    assert found.count() == len(texts)
